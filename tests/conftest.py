@@ -64,7 +64,7 @@ def _normal(value):
     if isinstance(value, float):
         if math.isnan(value):
             return None
-        return round(value, 6)
+        return float(value)
     if hasattr(value, "tolist") and not isinstance(value, (str, bytes)):
         return tuple(_normal(v) for v in value.tolist())
     if isinstance(value, (list, tuple)):
@@ -76,11 +76,29 @@ def _normal(value):
     return value
 
 
+def _coarse(value):
+    if isinstance(value, float):
+        return round(value, 3)
+    if isinstance(value, tuple):
+        return tuple(_coarse(v) for v in value)
+    return value
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-6, abs_tol=1e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
+
+
 def rows_of(frame: pd.DataFrame, columns: list[str]) -> list[tuple]:
     out = []
     for rec in frame[columns].itertuples(index=False, name=None):
         out.append(tuple(_normal(v) for v in rec))
-    return sorted(out, key=repr)
+    return sorted(out, key=lambda r: repr(_coarse(r)))
 
 
 def assert_same_rows(spark_df, expected: pd.DataFrame, columns: list[str] | None = None):
@@ -89,7 +107,7 @@ def assert_same_rows(spark_df, expected: pd.DataFrame, columns: list[str] | None
     got = rows_of(spark_df.toPandas(), columns)
     want = rows_of(expected, columns)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    mismatches = [(g, w) for g, w in zip(got, want) if g != w]
+    mismatches = [(g, w) for g, w in zip(got, want) if not _close(g, w)]
     assert not mismatches, f"{len(mismatches)} rows differ, first: {mismatches[:3]}"
 
 

@@ -96,3 +96,92 @@ def run_import_marketplace_dump(spark: SparkSession, tables_dir: str,
     publish_table(encode_products(metadata, products), out, "marketplace_products")
     return spark.read.parquet(publish_table(encode_ratings(ratings, users, products), out,
                                             "marketplace_ratings"))
+
+
+# Reference SQL (DuckDB dialect) over the tables registered as views by name.
+_TRIM = "regexp_replace({0}, '^[ \t]+|[ \t]+$', '', 'g')"
+_UNQUOTE = ("CASE WHEN len({0}) >= 2 AND starts_with({0}, '\"') AND ends_with({0}, '\"') "
+            "THEN replace({0}[2:len({0}) - 1], '\"\"', '\"') ELSE {0} END")
+_LIST = ("list_filter(list_transform(string_split({0}, '|'), lambda x: "
+         + _TRIM.format("x") + "), lambda x: x <> '')")
+
+CATALOG_CLASSIFIED_SQL = f"""
+WITH s AS (SELECT line_no, line, string_split(line, '^') AS f FROM catalog_lines),
+     t AS (SELECT *, {_TRIM.format('f[1]')} AS idt FROM s),
+     r AS (SELECT *, CASE WHEN {_TRIM.format('line')} = '' THEN 'blank'
+                          WHEN len(f) <> 7 THEN 'field_count'
+                          WHEN NOT regexp_full_match(idt, '[+-]?[0-9]+') THEN 'bad_id' END AS bad
+           FROM t)
+SELECT line_no, f, CASE WHEN bad IS NULL THEN CAST(idt AS BIGINT) END AS product_id,
+       coalesce(bad, CASE WHEN row_number() OVER (PARTITION BY (bad IS NULL), idt_key
+                                                  ORDER BY line_no DESC) = 1
+                          THEN 'ok' ELSE 'duplicate_id' END) AS reason
+FROM (SELECT *, CASE WHEN bad IS NULL THEN CAST(idt AS BIGINT) END AS idt_key FROM r)
+"""
+
+CATALOG_QUALITY_REPORT_SQL = f"""
+SELECT reason, count(*) AS lines FROM ({CATALOG_CLASSIFIED_SQL}) GROUP BY reason
+"""
+
+LOAD_CATALOG_SQL = f"""
+WITH ok AS (SELECT * FROM ({CATALOG_CLASSIFIED_SQL}) WHERE reason = 'ok'),
+     n AS (SELECT *, {_TRIM.format('f[2]')} AS nm, {_TRIM.format('f[5]')} AS img FROM ok)
+SELECT product_id, {_UNQUOTE.format('nm')} AS name, nullif(img, '') AS image_url,
+       {_LIST.format('f[6]')} AS categories, {_LIST.format('f[7]')} AS tags
+FROM n
+"""
+
+REFRESH_CATALOG_SQL = f"""
+WITH c AS ({LOAD_CATALOG_SQL})
+SELECT p.product_id, p.name, p.price, p.image_url, p.categories, p.tags
+FROM products p ANTI JOIN c USING (product_id)
+UNION ALL
+SELECT c.product_id, c.name, p.price, c.image_url,
+       CASE WHEN len(c.categories) > 0 THEN array_to_string(c.categories, '|') END,
+       CASE WHEN len(c.tags) > 0 THEN array_to_string(c.tags, '|') END
+FROM c LEFT JOIN products p USING (product_id)
+"""
+
+PARSE_METADATA_LINES_SQL = f"""
+WITH s AS (SELECT line_no, string_split(regexp_replace(line, '\\^+$', ''), '^') AS f
+           FROM metadata_lines),
+     t AS (SELECT line_no, {_TRIM.format('f[1]')} AS product_key, {_TRIM.format('f[2]')} AS nm,
+                  {_TRIM.format('f[3]')} AS price, {_TRIM.format('f[4]')} AS image_url,
+                  {_TRIM.format('f[5]')} AS categories
+           FROM s WHERE len(f) = 6)
+SELECT line_no, product_key, {_UNQUOTE.format('nm')} AS name, price, image_url, categories
+FROM t WHERE product_key <> ''
+"""
+
+PARSE_RATING_LINES_SQL = f"""
+WITH s AS (SELECT line_no, string_split(line, ',') AS f FROM rating_lines),
+     t AS (SELECT line_no, {_TRIM.format('f[1]')} AS user_key, {_TRIM.format('f[2]')} AS product_key,
+                  {_TRIM.format('f[3]')} AS s, {_TRIM.format('f[4]')} AS e
+           FROM s WHERE len(f) = 4)
+SELECT line_no, user_key, product_key, CAST(s AS DOUBLE) AS score, CAST(e AS BIGINT) AS epoch_seconds
+FROM t
+WHERE user_key <> '' AND product_key <> '' AND regexp_full_match(e, '[+-]?[0-9]+')
+  AND regexp_full_match(s, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')
+  AND isfinite(CAST(s AS DOUBLE))
+"""
+
+BUILD_USER_DICTIONARY_SQL = f"""
+SELECT user_key, row_number() OVER (ORDER BY user_key) - 1 AS user_id
+FROM (SELECT DISTINCT user_key FROM ({PARSE_RATING_LINES_SQL}))
+"""
+
+BUILD_PRODUCT_DICTIONARY_SQL = f"""
+SELECT product_key, row_number() OVER (ORDER BY product_key) - 1 AS product_id
+FROM (SELECT DISTINCT product_key FROM ({PARSE_RATING_LINES_SQL}))
+"""
+
+ENCODE_MARKETPLACE_RATINGS_SQL = f"""
+SELECT r.line_no, u.user_id, p.product_id, r.score, r.epoch_seconds
+FROM ({PARSE_RATING_LINES_SQL}) r JOIN ({BUILD_USER_DICTIONARY_SQL}) u USING (user_key)
+JOIN ({BUILD_PRODUCT_DICTIONARY_SQL}) p USING (product_key)
+"""
+
+ENCODE_MARKETPLACE_PRODUCTS_SQL = f"""
+SELECT m.line_no, p.product_id, m.name, m.price, m.image_url, m.categories
+FROM ({PARSE_METADATA_LINES_SQL}) m JOIN ({BUILD_PRODUCT_DICTIONARY_SQL}) p USING (product_key)
+"""

@@ -66,7 +66,10 @@ def _normal(value):
             return None
         return float(value)
     if hasattr(value, "tolist") and not isinstance(value, (str, bytes)):
-        return tuple(_normal(v) for v in value.tolist())
+        value = value.tolist()
+        if not isinstance(value, list):
+            return _normal(value)
+        return tuple(_normal(v) for v in value)
     if isinstance(value, (list, tuple)):
         return tuple(_normal(v) for v in value)
     if isinstance(value, dict):

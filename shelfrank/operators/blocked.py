@@ -68,18 +68,29 @@ def dense_top_k(left: DataFrame, right: DataFrame, left_id: str, right_id: str,
     score rounded to 9 decimals descending, then right id ascending;
     ``rank`` runs 1..k.
     """
-    out_left = out_left or left_id
-    out_right = out_right or right_id
-    n_left, n_right = left.count(), right.count()
-    bl = max(1, math.ceil(n_left / block_rows))
-    br = max(1, math.ceil(n_right / block_rows))
-
-    lhs = (left.select(F.col(left_id).alias("id"), F.col(vec_col).cast("array<double>").alias("v"))
-               .withColumn("bl", _block("id", bl))
-               .withColumn("br", F.explode(F.sequence(F.lit(0), F.lit(br - 1)))))
-    rhs = (right.select(F.col(right_id).alias("id"), F.col(vec_col).cast("array<double>").alias("v"))
-                .withColumn("br", _block("id", br))
-                .withColumn("bl", F.explode(F.sequence(F.lit(0), F.lit(bl - 1)))))
+    lhs = left.select(F.lit(0).alias("g"), F.col(left_id).alias("id"), F.col(vec_col).alias("v"))
+    rhs = right.select(F.lit(0).alias("g"), F.col(right_id).alias("id"), F.col(vec_col).alias("v"))
+    bl = max(1, math.ceil(left.count() / block_rows))
+    br = max(1, math.ceil(right.count() / block_rows))
+    return grouped_dense_top_k(lhs, rhs, k, bl, br, threshold, cosine, exclude_self,
+                               out_left or left_id, out_right or right_id, score_col)
+
+
+def grouped_dense_top_k(lhs: DataFrame, rhs: DataFrame, k: int, bl: int, br: int,
+                        threshold: float | None = None, cosine: bool = False,
+                        exclude_self: bool = False, out_left: str = "a", out_right: str = "b",
+                        score_col: str = "score") -> DataFrame:
+    """``dense_top_k`` restricted to pairs whose rows share the group ``g``.
+
+    lhs and rhs have columns (g, id, v).  Inside a group the rows are split
+    into ``bl`` x ``br`` hash blocks; each task scores one block pair.
+    """
+    lhs = (lhs.select("g", "id", F.col("v").cast("array<double>").alias("v"))
+              .withColumn("bl", _block("id", bl))
+              .withColumn("br", F.explode(F.sequence(F.lit(0), F.lit(br - 1)))))
+    rhs = (rhs.select("g", "id", F.col("v").cast("array<double>").alias("v"))
+              .withColumn("br", _block("id", br))
+              .withColumn("bl", F.explode(F.sequence(F.lit(0), F.lit(bl - 1)))))
 
     def score_blocks(lp: pd.DataFrame, rp: pd.DataFrame) -> pd.DataFrame:
         if lp.empty or rp.empty:
@@ -100,7 +111,7 @@ def dense_top_k(left: DataFrame, right: DataFrame, left_id: str, right_id: str,
         ii, jj = _block_top_k(lid, scores, rid, k, eligible)
         return pd.DataFrame({"a": lid[ii], "b": rid[jj], "s": scores[ii, jj]})
 
-    candidates = (lhs.groupBy("bl", "br").cogroup(rhs.groupBy("bl", "br"))
+    candidates = (lhs.groupBy("g", "bl", "br").cogroup(rhs.groupBy("g", "bl", "br"))
                      .applyInPandas(score_blocks, "a long, b long, s double"))
     ranked = top_k_per_group(candidates, ["a"], [score_key("s").desc(), F.col("b").asc()], k)
     return ranked.select(F.col("a").alias(out_left), F.col("rank").cast("int"),

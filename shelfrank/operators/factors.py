@@ -75,3 +75,72 @@ def prediction_rmse(observed: DataFrame, predictions: DataFrame) -> DataFrame:
         F.sqrt(F.avg(F.when(F.col("prediction").isNotNull(), err * err))).alias("rmse"),
         F.count("prediction").alias("rows_scored"),
         F.count_if(F.col("prediction").isNull()).alias("rows_dropped"))
+
+
+# Approximate neighbors: each product scores only the products of the
+# clusters nearest to it, enough clusters to hold PROBE_BUDGET x k products.
+CLUSTER_SIZE = 128
+PROBE_BUDGET = 8
+
+
+def approx_similar_products(product_factors: DataFrame, threshold: float = SIMILARITY_THRESHOLD,
+                            k: int = SIMILAR_LIST_LENGTH, dims: int = FACTOR_DIMS,
+                            cluster_size: int = CLUSTER_SIZE, probe_budget: int = PROBE_BUDGET,
+                            seed: int = 42) -> DataFrame:
+    """Approximate top-``k`` cosine neighbors above ``threshold`` per product.
+
+    Spherical k-means (Spark ML, cosine distance) groups the unit vectors
+    into clusters of about ``cluster_size``.  A product probes clusters in
+    order of centre similarity until they hold ``probe_budget * k``
+    products, and is scored exactly against those only, so the work per
+    product stays constant as the catalogue grows instead of growing with it.
+    Similarities of returned rows are exact; only recall is approximate.
+    """
+    import math
+
+    import numpy as np
+    import pandas as pd
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.functions import array_to_vector
+
+    from .blocked import DENSE_BLOCK_ROWS, grouped_dense_top_k
+
+    items = usable_vectors(product_factors, "product_id", dims, nonzero=True)
+    unit = items.select("product_id", F.transform(
+        "features", lambda x: x / norm("features")).alias("features")).checkpoint(eager=True)
+    n = unit.count()
+    clusters = max(1, min(n, round(n / cluster_size)))
+    if clusters < 2:
+        return factor_similarity(product_factors, threshold, k, dims)
+    model = KMeans(k=clusters, seed=seed, maxIter=20, distanceMeasure="cosine",
+                   featuresCol="vec", predictionCol="home").fit(
+        unit.withColumn("vec", array_to_vector("features")))
+    homes = model.transform(unit.withColumn("vec", array_to_vector("features"))) \
+                 .select("product_id", "features", F.col("home").cast("int"))
+    homes = homes.checkpoint(eager=True)
+    sizes = {r.home: r.n for r in homes.groupBy("home").agg(F.count(F.lit(1)).alias("n")).collect()}
+    centres = np.array([c / np.linalg.norm(c) for c in model.clusterCenters()])
+    size_vec = np.array([sizes.get(c, 0) for c in range(len(centres))])
+    budget = probe_budget * k
+
+    def probes(batches):
+        for pdf in batches:
+            vecs = np.vstack(pdf["features"].to_numpy())
+            order = np.argsort(-(vecs @ centres.T), axis=1)
+            cum = np.cumsum(size_vec[order], axis=1)
+            depth = np.minimum((cum < budget).sum(axis=1) + 1, len(centres))
+            rows = [(pid, int(c)) for pid, o, d in zip(pdf["product_id"], order, depth) for c in o[:d]]
+            yield pd.DataFrame(rows, columns=["product_id", "g"]).astype({"product_id": "int64",
+                                                                          "g": "int32"})
+
+    probing = homes.select("product_id", "features").mapInPandas(probes, "product_id long, g int")
+    lhs = probing.join(homes.select("product_id", "features"), "product_id").select(
+        "g", F.col("product_id").alias("id"), F.col("features").alias("v"))
+    rhs = homes.select(F.col("home").alias("g"), F.col("product_id").alias("id"),
+                       F.col("features").alias("v"))
+    largest = max(size_vec.max(), 1)
+    bl = max(1, math.ceil(min(n, budget * 2) / DENSE_BLOCK_ROWS))
+    br = max(1, math.ceil(largest / DENSE_BLOCK_ROWS))
+    return grouped_dense_top_k(lhs, rhs, k, bl, br, threshold, cosine=False, exclude_self=True,
+                               out_left="product_id", out_right="neighbor_id",
+                               score_col="similarity")

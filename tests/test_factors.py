@@ -51,3 +51,18 @@ def test_nested_lists_flatten_back(spark, sf001, compare):
     nested = nest_recommendations(recs, "user_id", "product_id", "score")
     assert nested.filter("n > 20").count() == 0
     compare(flatten_recommendations(nested, "user_id"), recs.toPandas())
+
+
+def test_approx_neighbors_recall(spark, sf01):
+    approx = plans.run_approx_similar_products(spark, sf01)
+    exact = plans.run_factor_similarity(spark, sf01)
+    a = approx.toPandas()
+    e = exact.toPandas()
+    assert a.groupby("product_id").size().max() <= 200
+    assert not a.duplicated(["product_id", "neighbor_id"]).any()
+    assert (a["product_id"] != a["neighbor_id"]).all() and (a["similarity"] > 0.4).all()
+    merged = e.merge(a, on=["product_id", "neighbor_id"], how="left", suffixes=("", "_a"))
+    found = merged.groupby("product_id")["similarity_a"].apply(lambda s: s.notna().mean())
+    assert found.mean() >= 0.9 and (found >= 0.8).mean() >= 0.95
+    both = merged.dropna(subset=["similarity_a"])
+    assert (both["similarity"] - both["similarity_a"]).abs().max() < 1e-9

@@ -31,6 +31,9 @@ from ..functions.ranking import score_key, top_k_per_group
 DENSE_BLOCK_ROWS = 2048
 # Key-sharing row combinations a sparse task may build in memory.
 SPARSE_TASK_PAIRS = 4_000_000
+# A key goes into the dense product when its pair count times this gain
+# exceeds the block's size (a sparse pair costs about that many dense cells).
+DENSE_KEY_GAIN = 50
 # Keep candidates within this much of a block's k-th score so that rounding
 # to 9 decimals in the final ranking can never miss a tied candidate.
 TIE_SLACK = 2e-9
@@ -181,15 +184,59 @@ def sparse_pair_sums(rows: DataFrame, entity: str, key: str, weight: str,
     return partial.groupBy("a", "b").agg(F.sum("wsum").alias("wsum"), F.sum("keys").alias("keys"))
 
 
+def _score_block(left: pd.DataFrame, right: pd.DataFrame,
+                 gain: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Dense score block sum over shared keys of w_a * w_b for two (e, k, w) frames.
+
+    Keys common in both blocks go through one matrix product; the rest (rare
+    keys, where a dense column would be mostly zeros) are merged as sparse
+    pairs and added in.  Returns the left ids, right ids and the score block.
+    """
+    lid, li = np.unique(left["e"].to_numpy(np.int64), return_inverse=True)
+    rid, ri = np.unique(right["e"].to_numpy(np.int64), return_inverse=True)
+    scores = np.zeros((len(lid), len(rid)))
+    lw, rw = left["w"].to_numpy(np.float64), right["w"].to_numpy(np.float64)
+    shared = pd.Index(pd.unique(left["k"])).intersection(pd.Index(pd.unique(right["k"])))
+    if len(shared) == 0:
+        return lid, rid, scores
+    lc = shared.get_indexer(left["k"])
+    rc = shared.get_indexer(right["k"])
+    l_count = np.bincount(lc[lc >= 0], minlength=len(shared)).astype(np.float64)
+    r_count = np.bincount(rc[rc >= 0], minlength=len(shared)).astype(np.float64)
+    # a dense column costs |L| x |R| multiply-adds, a sparse pair about ``gain`` of them
+    is_dense = l_count * r_count * gain >= float(len(lid)) * len(rid)
+    if is_dense.any():
+        column = np.cumsum(is_dense) - 1
+        lm = np.zeros((len(lid), int(is_dense.sum())))
+        rm = np.zeros((len(rid), int(is_dense.sum())))
+        ls = (lc >= 0) & is_dense[np.maximum(lc, 0)]
+        rs = (rc >= 0) & is_dense[np.maximum(rc, 0)]
+        lm[li[ls], column[lc[ls]]] = lw[ls]
+        rm[ri[rs], column[rc[rs]]] = rw[rs]
+        scores += lm @ rm.T
+    if not is_dense.all():
+        ls = (lc >= 0) & ~is_dense[np.maximum(lc, 0)]
+        rs = (rc >= 0) & ~is_dense[np.maximum(rc, 0)]
+        lp = pd.DataFrame({"i": li[ls], "c": lc[ls], "w": lw[ls]})
+        rp = pd.DataFrame({"j": ri[rs], "c": rc[rs], "w": rw[rs]})
+        m = lp.merge(rp, on="c")
+        np.add.at(scores, (m["i"].to_numpy(), m["j"].to_numpy()),
+                  m["w_x"].to_numpy() * m["w_y"].to_numpy())
+    return lid, rid, scores
+
+
 def sparse_top_k(rows: DataFrame, entity: str, key: str, weight: str, k: int,
                  out_left: str = "product_id", out_right: str = "neighbor_id",
-                 score_col: str = "similarity", entity_block_rows: int = 4096,
-                 task_pairs: int = SPARSE_TASK_PAIRS) -> DataFrame:
+                 score_col: str = "similarity", entity_block_rows: int = 2048,
+                 task_pairs: int = SPARSE_TASK_PAIRS,
+                 dense_key_gain: float = DENSE_KEY_GAIN) -> DataFrame:
     """Per entity the ``k`` others with the largest positive sum of w_a * w_b over shared keys.
 
     Keys are not sharded, so each block pair sees whole entity vectors and
     scores are exact inside the task; it emits only per-entity top-k
-    candidates, and a final window merges them across block pairs.
+    candidates, and a final window merges them across block pairs.  A task
+    holds one score block of at most about ``entity_block_rows`` squared
+    doubles.
     """
     per_key = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
     stats = per_key.agg(F.sum(F.col("n").cast("double") * F.col("n")).alias("work")).first()
@@ -199,21 +246,20 @@ def sparse_top_k(rows: DataFrame, entity: str, key: str, weight: str, k: int,
     routed = _block_pairs(rows, entity, key, weight, blocks, None)
 
     def best(pdf: pd.DataFrame) -> pd.DataFrame:
-        m, cross = _merge_block(pdf)
-        g = m.groupby(["e_a", "e_b"], sort=False)["p"].sum().reset_index()
-        g = g[g["p"] > 0]
-        both = [g.rename(columns={"e_a": "a", "e_b": "b"})]
-        if cross:
-            both.append(g.rename(columns={"e_a": "b", "e_b": "a"}))
-        out = pd.concat(both, ignore_index=True)
-        if out.empty:
-            return pd.DataFrame({"a": pd.Series([], dtype="int64"), "b": pd.Series([], dtype="int64"),
-                                 "s": pd.Series([], dtype="float64")})
-        # keep a superset of each entity's top-k: everything within the slack of its k-th score
-        kth = out.groupby("a")["p"].transform(
-            lambda s: s.nlargest(k).iloc[-1] if len(s) > k else -np.inf)
-        out = out[out["p"] >= kth - TIE_SLACK]
-        return out.rename(columns={"p": "s"})[["a", "b", "s"]]
+        i, j = int(pdf["bi"].iloc[0]), int(pdf["bj"].iloc[0])
+        left = pdf.loc[pdf["blk"] == i, ["e", "k", "w"]]
+        right = left if i == j else pdf.loc[pdf["blk"] == j, ["e", "k", "w"]]
+        lid, rid, scores = _score_block(left, right, dense_key_gain)
+        eligible = (scores > 0) & (lid[:, None] != rid[None, :])
+        ii, jj = _block_top_k(lid, scores, rid, k, eligible)
+        a, b, s = [lid[ii]], [rid[jj]], [scores[ii, jj]]
+        if i != j:
+            jj2, ii2 = _block_top_k(rid, scores.T, lid, k, eligible.T)
+            a.append(rid[jj2])
+            b.append(lid[ii2])
+            s.append(scores[ii2, jj2])
+        return pd.DataFrame({"a": np.concatenate(a), "b": np.concatenate(b),
+                             "s": np.concatenate(s)})
 
     candidates = routed.groupBy("bi", "bj", "s").applyInPandas(best, "a long, b long, s double")
     ranked = top_k_per_group(candidates, ["a"], [score_key("s").desc(), F.col("b").asc()], k)

@@ -38,6 +38,12 @@ def run_approx_distinct_raters(spark: SparkSession, tables_dir: str) -> DataFram
     return stats.approx_distinct_raters(_ratings(spark, tables_dir))
 
 
+def run_catalog_rating_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly share of rating rows and rated products missing from the catalogue."""
+    return stats.catalog_rating_coverage(_ratings(spark, tables_dir),
+                                         read_table(spark, tables_dir, "products"))
+
+
 def run_rating_statistics_job(spark: SparkSession, tables_dir: str,
                               out_root: str | None = None) -> DataFrame:
     """Publish the most-rated, monthly most-rated and average-score tables.
@@ -100,3 +106,21 @@ RATING_SUMMARY_SQL = """
 SELECT product_id, count(*) AS rating_count, avg(score) AS avg_score
 FROM ratings GROUP BY product_id
 """
+
+CATALOG_RATING_COVERAGE_SQL = """
+WITH pm AS (SELECT product_id,
+                   CAST(year(make_timestamp(epoch_seconds * 1000000)) * 100
+                        + month(make_timestamp(epoch_seconds * 1000000)) AS INT) AS yearmonth,
+                   count(*) AS n
+            FROM ratings GROUP BY 1, 2),
+     f AS (SELECT pm.*, product_id NOT IN (SELECT product_id FROM products) AS missing FROM pm),
+     m AS (SELECT yearmonth, sum(n) AS rating_rows,
+                  sum(CASE WHEN missing THEN n ELSE 0 END) AS missing_rows,
+                  count(*) AS rated_products, count(*) FILTER (WHERE missing) AS missing_products
+           FROM f GROUP BY yearmonth)
+SELECT yearmonth, CAST(rating_rows AS BIGINT) AS rating_rows,
+       CAST(missing_rows AS BIGINT) AS missing_rows, rated_products, missing_products,
+       missing_rows / rating_rows AS missing_row_share,
+       missing_products / rated_products AS missing_product_share
+FROM m
+"""

@@ -49,6 +49,7 @@ def test_global_positions_do_not_depend_on_partitioning(spark, example):
     (plans.run_average_scores, plans.AVERAGE_SCORES_SQL),
     (plans.run_ratings_with_item_counts, plans.RATINGS_WITH_ITEM_COUNTS_SQL),
     (plans.run_rating_statistics_job, plans.RATING_SUMMARY_SQL),
+    (plans.run_catalog_rating_coverage, plans.CATALOG_RATING_COVERAGE_SQL),
 ])
 def test_against_sql(spark, sf01, compare, duckdb_sql, query, sql):
     compare(query(spark, sf01), duckdb_sql(sf01, sql))
@@ -92,3 +93,19 @@ def test_publish_replaces_whole_table(spark, sf001, compare, duckdb_sql, tmp_pat
     assert second.count() == first.count()
     compare(second, duckdb_sql(sf001, plans.POPULAR_PRODUCTS_SQL))
     assert second.filter(F.col("rank") == 1).count() == 1
+
+
+def test_catalog_coverage_example(spark, example):
+    """Products 30 and 40 are not in the made-up catalogue; 10 is listed twice."""
+    catalogue = spark.createDataFrame([(10,), (10,), (20,), (99,)], "product_id long")
+    got = {r.yearmonth: tuple(r)[1:5] for r in
+           stats.catalog_rating_coverage(example, catalogue).collect()}
+    assert got == {202112: (1, 0, 1, 0), 202201: (3, 0, 2, 0), 202202: (3, 2, 3, 2)}
+
+
+def test_catalog_coverage_odd_tables(spark, compare, duckdb_sql):
+    import os
+
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    compare(plans.run_catalog_rating_coverage(spark, odd),
+            duckdb_sql(odd, plans.CATALOG_RATING_COVERAGE_SQL))

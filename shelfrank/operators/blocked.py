@@ -133,10 +133,11 @@ def _plan_sparse(rows: DataFrame, key: str, task_pairs: int) -> tuple[int, int]:
 
 
 def _block_pairs(rows: DataFrame, entity: str, key: str, weight: str, blocks: int,
-                 shards: int | None) -> DataFrame:
+                 shards: int | None, norm_col: str | None = None) -> DataFrame:
     """Send each row to every block pair (i <= j) containing its block."""
+    extra = [F.col(norm_col).cast("double").alias("n")] if norm_col else []
     keyed = rows.select(F.col(entity).alias("e"), F.col(key).alias("k"),
-                        F.col(weight).cast("double").alias("w"))
+                        F.col(weight).cast("double").alias("w"), *extra)
     keyed = keyed.withColumn("blk", _block("e", blocks))
     if shards is not None:
         keyed = keyed.withColumn("s", _block("k", shards))
@@ -229,9 +230,14 @@ def sparse_top_k(rows: DataFrame, entity: str, key: str, weight: str, k: int,
                  out_left: str = "product_id", out_right: str = "neighbor_id",
                  score_col: str = "similarity", entity_block_rows: int = 2048,
                  task_pairs: int = SPARSE_TASK_PAIRS,
-                 dense_key_gain: float = DENSE_KEY_GAIN) -> DataFrame:
+                 dense_key_gain: float = DENSE_KEY_GAIN,
+                 norm_col: str | None = None, pair_norm: str | None = None) -> DataFrame:
     """Per entity the ``k`` others with the largest positive sum of w_a * w_b over shared keys.
 
+    With ``pair_norm`` the sum is divided by sqrt(n_a + n_b) (``"sum"``) or
+    sqrt(n_a * n_b) (``"product"``), n being the entity's ``norm_col`` value
+    (the same on all its rows).
+
     Keys are not sharded, so each block pair sees whole entity vectors and
     scores are exact inside the task; it emits only per-entity top-k
     candidates, and a final window merges them across block pairs.  A task
@@ -243,14 +249,25 @@ def sparse_top_k(rows: DataFrame, entity: str, key: str, weight: str, k: int,
     work = float(stats["work"] or 0.0)
     n_entities = rows.select(entity).distinct().count()
     blocks = max(1, math.ceil(n_entities / entity_block_rows), math.ceil(math.sqrt(work / task_pairs)))
-    routed = _block_pairs(rows, entity, key, weight, blocks, None)
+    if pair_norm not in (None, "sum", "product") or (pair_norm is None) != (norm_col is None):
+        raise ValueError("pair_norm must be 'sum' or 'product' and come with norm_col")
+    routed = _block_pairs(rows, entity, key, weight, blocks, None, norm_col)
+
+    def entity_norms(part: pd.DataFrame, ids: np.ndarray) -> np.ndarray:
+        values = np.zeros(len(ids))
+        values[np.searchsorted(ids, part["e"].to_numpy(np.int64))] = part["n"].to_numpy(np.float64)
+        return values
 
     def best(pdf: pd.DataFrame) -> pd.DataFrame:
         i, j = int(pdf["bi"].iloc[0]), int(pdf["bj"].iloc[0])
-        left = pdf.loc[pdf["blk"] == i, ["e", "k", "w"]]
-        right = left if i == j else pdf.loc[pdf["blk"] == j, ["e", "k", "w"]]
+        left = pdf.loc[pdf["blk"] == i]
+        right = left if i == j else pdf.loc[pdf["blk"] == j]
         lid, rid, scores = _score_block(left, right, dense_key_gain)
         eligible = (scores > 0) & (lid[:, None] != rid[None, :])
+        if pair_norm is not None:
+            nl, nr = entity_norms(left, lid), entity_norms(right, rid)
+            both = (nl[:, None] + nr[None, :]) if pair_norm == "sum" else (nl[:, None] * nr[None, :])
+            scores = scores / np.sqrt(both)
         ii, jj = _block_top_k(lid, scores, rid, k, eligible)
         a, b, s = [lid[ii]], [rid[jj]], [scores[ii, jj]]
         if i != j:

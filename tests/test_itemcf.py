@@ -45,3 +45,36 @@ def test_against_sql(spark, sf01, compare, duckdb_sql, query, sql):
 
 def test_similarity_against_sql_small(spark, sf001, compare, duckdb_sql):
     compare(plans.run_itemcf_similarity(spark, sf001), duckdb_sql(sf001, plans.ITEMCF_SIMILARITY_SQL))
+
+
+@pytest.mark.parametrize("distinct_users, sql", [
+    (False, plans.ITEMCF_NEIGHBORS_SQL), (True, plans.ITEMCF_NEIGHBORS_DISTINCT_USERS_SQL)])
+@pytest.mark.parametrize("gain", [0, 10**9])
+def test_neighbors_over_many_blocks(spark, sf01, compare, duckdb_sql, distinct_users, sql, gain):
+    """Small product blocks force cross-block pairs; the gain sends every rater
+    through the sparse merge (0) or the dense product (10**9)."""
+    from shelfrank.sources.tables import read_table
+
+    norm = "product" if distinct_users else "sum"
+    got = itemcf.itemcf_neighbors(read_table(spark, sf01, "ratings"), norm=norm,
+                                  distinct_users=distinct_users, entity_block_rows=120,
+                                  dense_key_gain=gain)
+    compare(got, duckdb_sql(sf01, sql))
+
+
+def test_repeated_rows_in_neighbors(spark):
+    """Repeated rows weigh co-counts and counts for the row form, not for rater sets."""
+    rows = [(1, 1, 5.0, 1), (1, 1, 4.0, 2), (1, 2, 3.0, 3), (2, 2, 3.0, 3), (2, 3, 1.0, 4),
+            (3, 3, 2.0, 5)]
+    ratings = spark.createDataFrame(rows, SCHEMA)
+    by_rows = {(r.product_id, r.neighbor_id): round(r.similarity, 9)
+               for r in itemcf.itemcf_neighbors(ratings).collect()}
+    by_sets = {(r.product_id, r.neighbor_id): round(r.similarity, 9)
+               for r in itemcf.itemcf_neighbors(ratings, norm="product",
+                                                distinct_users=True).collect()}
+    # rows: n1 = 2, n2 = 2, n3 = 2; co(1,2) = 2 * 1, co(2,3) = 1 * 1
+    assert by_rows == {(1, 2): round(2 / 4 ** 0.5, 9), (2, 1): round(2 / 4 ** 0.5, 9),
+                       (2, 3): round(1 / 4 ** 0.5, 9), (3, 2): round(1 / 4 ** 0.5, 9)}
+    # sets: N1 = {1}, N2 = {1, 2}, N3 = {2, 3}
+    assert by_sets == {(1, 2): round(1 / 2 ** 0.5, 9), (2, 1): round(1 / 2 ** 0.5, 9),
+                       (2, 3): round(1 / 4 ** 0.5, 9), (3, 2): round(1 / 4 ** 0.5, 9)}

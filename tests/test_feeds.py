@@ -47,3 +47,28 @@ def test_catalog_rules(spark):
     parsed = feeds.load_catalog(lines.filter("line_no = 1"))[0].first()
     assert parsed.categories == ["Home", "kitchen"] and parsed.tags == ["steel", "steel"]
     assert parsed.image_url == "img/10.jpg" and parsed.name == "Mug"
+
+
+def test_load_ratings_lines_and_rejects(spark, tmp_path):
+    """Made-up rating lines: padded fields, a bad score, missing and extra
+    fields, an empty id and a blank line."""
+    from shelfrank.sources.text_files import load_ratings
+
+    (tmp_path / "part-0.csv").write_text(
+        "1,10,4.5,1640995200\n 2 , 20 , 3 , 1640995201 \n3,30,abc,1\n4,40,5.0\n"
+        "5,50,1.0,2,extra\n\n6,,2.0,3\n7,70,1e0,5\n")
+    ratings, rejects = load_ratings(spark, str(tmp_path))
+    assert sorted(tuple(r) for r in ratings.collect()) == [
+        (1, 10, 4.5, 1640995200), (2, 20, 3.0, 1640995201), (7, 70, 1.0, 5)]
+    assert sorted(r.line for r in rejects.collect()) == [
+        "3,30,abc,1", "4,40,5.0", "5,50,1.0,2,extra", "6,,2.0,3"]
+
+
+def test_ratings_text_round_trip(spark, sf001, compare, tmp_path):
+    from shelfrank.sources.tables import read_table
+    from shelfrank.sources.text_files import export_ratings, load_ratings
+
+    stored = read_table(spark, sf001, "ratings")
+    ratings, rejects = load_ratings(spark, export_ratings(stored, str(tmp_path / "ratings")))
+    assert rejects.count() == 0
+    compare(ratings, stored.toPandas())

@@ -45,9 +45,13 @@ NOTICES = {
 }
 
 
+def _words(text: Column) -> Column:
+    return F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
+
+
 def _grams(text: Column) -> Column:
     """The distinct words and pairs of neighbouring words of a text."""
-    words = F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
+    words = _words(text)
     pairs = F.transform(F.arrays_zip(words.alias("a"), F.slice(words, 2, 1 << 30).alias("b")),
                         lambda p: F.concat(p["a"], F.lit(" "), p["b"]))
     return F.array_distinct(F.concat(words, F.array_compact(pairs)))     # the last word has no pair
@@ -56,11 +60,13 @@ def _grams(text: Column) -> Column:
 @dataclass(frozen=True)
 class LicenseModel:
     """Classes, their constants, the weights (gram, one per class), and the
-    least probability ``sure`` of a licence.  Size follows from the notices alone."""
+    least probability ``sure`` of a licence.  Any text with a weighted n-gram has
+    one of the ``keys``.  Size follows from the notices alone."""
 
     families: tuple[str, ...]
     constants: tuple[float, ...]
     weights: tuple[tuple[str, list[float]], ...]
+    keys: tuple[str, ...]
     sure: float = 0.5
 
     def score(self, grams: DataFrame, keys: list[str]) -> DataFrame:
@@ -100,9 +106,9 @@ def fit_licenses(docs: DataFrame, text_col: str = "text", paragraphs: int = TRAI
     corpus = stored(_lines(docs.sample(share, seed), text_col).select(F.lit(UNKNOWN).alias("family"), _grams(F.col("line")).alias("grams"))
                     .union(spark.sql(f"SELECT '{UNKNOWN}', array('')")), "license-paragraphs")
     known = parts.select(F.explode("grams").alias("gram")).distinct()
-    common = (corpus.select(F.explode("grams").alias("gram")).groupBy("gram").count()
-              .filter(F.col("count") > F.lit(COMMON * corpus.count())))
-    grams = sorted(r["gram"] for r in known.join(common, "gram", "left_anti").collect())
+    counts = corpus.select(F.explode("grams").alias("gram")).groupBy("gram").count()
+    often = {r["gram"]: r["count"] or 0 for r in known.join(counts, "gram", "left").collect()}
+    grams = sorted(g for g, n in often.items() if n <= COMMON * corpus.count())
     # Lines of the corpus that look like notices themselves are no examples of unknown text.
     other = corpus.filter(F.size(F.array_intersect("grams", F.array(*map(F.lit, grams)))) < 3)
     place = F.array_position(F.array(*map(F.lit, families)), F.col("family")).cast("double") - 1
@@ -115,12 +121,13 @@ def fit_licenses(docs: DataFrame, text_col: str = "text", paragraphs: int = TRAI
                                  maxIter=40, standardization=False).fit(train)
     train.unpersist()
     matrix = machine.coefficientMatrix.toArray()
-    model = LicenseModel(families, tuple(map(float, machine.interceptVector)),
-                         tuple((g, [float(x) for x in w]) for g, w in zip(grams, matrix.T) if abs(w).max() > 0))
+    weights = tuple((g, [float(x) for x in w]) for g, w in zip(grams, matrix.T) if abs(w).max() > 0)
+    keys = sorted({min(g.split(" "), key=lambda w: often[w]) for g, _ in weights})     # the rarest word of each
+    model = LicenseModel(families, tuple(map(float, machine.interceptVector)), weights, tuple(keys))
     lines = other.select(F.monotonically_increasing_id().alias("line"), F.explode("grams").alias("gram"))
     wrong = model.score(lines, ["line"]).orderBy(F.desc("probability")).limit(int(FALSE_ALARMS * paragraphs) + 1).collect()
     alarm = wrong[-1]["probability"] if len(wrong) > FALSE_ALARMS * paragraphs else 0.0
-    return LicenseModel(model.families, model.constants, model.weights, min(0.95, max(0.5, alarm)))
+    return LicenseModel(model.families, model.constants, model.weights, model.keys, min(0.95, max(0.5, alarm)))
 
 
 def find_licenses(docs: DataFrame, model: LicenseModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -132,7 +139,10 @@ def find_licenses(docs: DataFrame, model: LicenseModel, id_col: str = "doc_id",
     rows get equal results; other columns are ignored.
     """
     own = [F.col(id_col).alias("id"), text_key(text_col).alias("text_key")]
-    grams = _lines(docs, text_col, *own).select("id", "text_key", "paragraph", F.explode(_grams(F.col("line"))).alias("gram"))
+    # Splitting off lines without a key word first changes nothing but the time that it takes.
+    lines = _lines(docs, text_col, *own).filter(
+        F.arrays_overlap(_words(F.col("line")), F.array(*map(F.lit, model.keys)).cast("array<string>")))
+    grams = lines.select("id", "text_key", "paragraph", F.explode(_grams(F.col("line"))).alias("gram"))
     named = model.score(grams, ["id", "text_key", "paragraph"]).filter(F.col("probability") >= model.sure)
     telling = F.array_intersect(_grams(F.col("notice")), F.array(*[F.lit(g) for g, _ in model.weights]))
     notices = F.broadcast(_notices(docs.sparkSession).select("family", telling.alias("telling")))

@@ -106,8 +106,8 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = _encoding(shared)
         for batch in batches:
-            for at in range(0, batch.num_rows, 512):     # tokens take more room than text
-                part = batch.slice(at, 512)
+            for at in range(0, batch.num_rows, 128):     # tokens take more room than text
+                part = batch.slice(at, 128)
                 tokens = [encode_text(encoding, t) for t in part.column("text").to_pylist()]
                 yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(tokens, pa.list_(pa.int32()))],
                                                  ["id", "tokens"])
@@ -125,8 +125,10 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id",
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = _encoding(shared)
         for batch in batches:
-            found = [encoding.decode_bytes(t or []) for t in batch.column("tokens").to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.binary())], ["id", "tokens", "bytes"])
+            for at in range(0, batch.num_rows, 128):     # as Python numbers, tokens take much more room
+                part = batch.slice(at, 128)
+                found = [encoding.decode_bytes(t or []) for t in part.column("tokens").to_pylist()]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(found, pa.binary())], ["id", "tokens", "bytes"])
 
     return rows.mapInArrow(run, T.StructType([*rows.schema.fields, T.StructField("bytes", T.BinaryType())])
                            ).withColumnRenamed("id", id_col)

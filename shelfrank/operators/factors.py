@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.vectors import as_doubles, dot, is_usable, norm
+from ..session import shared_dir
 from .blocked import dense_top_k
 
 FACTOR_DIMS = 8
@@ -105,6 +106,7 @@ def approx_similar_products(product_factors: DataFrame, threshold: float = SIMIL
 
     from .blocked import DENSE_BLOCK_ROWS, grouped_dense_top_k
 
+    shared_dir(product_factors.sparkSession)
     items = usable_vectors(product_factors, "product_id", dims, nonzero=True)
     unit = items.select("product_id", F.transform(
         "features", lambda x: x / norm("features")).alias("features")).checkpoint(eager=True)

@@ -8,7 +8,7 @@ from ..operators import shelves
 from ..operators.content import content_similarity, tag_tfidf
 from ..operators.factors import factor_similarity, recommend_for_users
 from ..operators.itemcf import itemcf_neighbors
-from ..operators.statistics import monthly_popular_products, popular_products
+from ..operators.statistics import monthly_popular_products, top_products
 from ..sources.tables import read_table
 from .content import CONTENT_SIMILARITY_SQL
 from .factors import FACTOR_SIMILARITY_SQL, RECOMMEND_FOR_USERS_SQL
@@ -22,7 +22,7 @@ def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def run_most_rated_shelf(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Global top eight most-rated products with details."""
-    return shelves.most_rated_shelf(popular_products(_t(spark, tables_dir, "ratings")),
+    return shelves.most_rated_shelf(top_products(_t(spark, tables_dir, "ratings"), shelves.SHELF_LENGTH),
                                     _t(spark, tables_dir, "products"))
 
 
@@ -40,7 +40,7 @@ def run_itemcf_shelf(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_similar_shelf(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Eight most factor-similar products per product with details."""
-    return shelves.neighbor_shelf(factor_similarity(_t(spark, tables_dir, "product_factors")),
+    return shelves.neighbor_shelf(factor_similarity(_t(spark, tables_dir, "product_factors"), k=shelves.SHELF_LENGTH),
                                   _t(spark, tables_dir, "products"))
 
 
@@ -53,7 +53,7 @@ def run_content_shelf(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_offline_shelf(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each user's eight best factor-model recommendations with details."""
     recs = recommend_for_users(_t(spark, tables_dir, "user_factors"),
-                               _t(spark, tables_dir, "product_factors"))
+                               _t(spark, tables_dir, "product_factors"), k=shelves.SHELF_LENGTH)
     return shelves.user_shelf(recs, _t(spark, tables_dir, "products"))
 
 

@@ -29,16 +29,12 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str, schema: StructTyp
     return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def write_jdbc_table(df: DataFrame, url: str, table: str, staging_table: str | None = None,
-                     **options: str) -> None:
+def write_jdbc_table(df: DataFrame, url: str, table: str, **options: str) -> None:
     """Replace a serving table's whole content.
 
-    With ``staging_table`` the rows are first loaded into the staging table
-    and copied over in one transaction by the ``sessionInitStatement``-free
-    path the database supports; without it Spark truncates and reloads the
-    table (``truncate=true`` keeps its definition and grants).
+    Spark empties the table (``truncate`` keeps its definition and grants) and
+    loads it again in several transactions, so readers may see a part of the
+    rows meanwhile, and a failed load leaves the table incomplete until it is repeated.
     """
-    target = staging_table or table
-    (df.write.format("jdbc").option("url", url).option("dbtable", target)
-       .option("truncate", "true").option("isolationLevel", "READ_COMMITTED")
-       .options(**options).mode("overwrite").save())
+    (df.write.format("jdbc").option("url", url).option("dbtable", table)
+       .option("truncate", "true").options(**options).mode("overwrite").save())

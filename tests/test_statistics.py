@@ -66,11 +66,9 @@ def test_distinct_raters_within_bounds(spark, sf01, duckdb_sql):
     assert rel.max() <= 0.15 and (rel <= 0.05).mean() >= 0.95
 
 
-@pytest.mark.parametrize("exact_rows", [1, 100, 10_000])
-def test_distinct_raters_sketch_and_recount_paths(spark, exact_rows):
-    """Made-up ratings: a big group of many users (sketched), a big group of
-    few users repeated many times (recounted exactly), small groups with
-    repeated rows, and two months of one product."""
+def test_distinct_raters_of_large_and_small_groups(spark):
+    """Made-up ratings: a group of many users, one of few users repeated many
+    times, small groups with repeated rows, and two months of one product."""
     from shelfrank.operators import statistics as stats
 
     jan, feb = 1_704_067_200, 1_706_745_600   # 2024-01-01 and 2024-02-01 UTC
@@ -80,10 +78,10 @@ def test_distinct_raters_sketch_and_recount_paths(spark, exact_rows):
     ratings = spark.createDataFrame(rows, "user_id long, product_id long, score double, "
                                           "epoch_seconds long")
     got = {(r.product_id, r.yearmonth): r.raters_estimate
-           for r in stats.approx_distinct_raters(ratings, exact_rows=exact_rows).collect()}
+           for r in stats.approx_distinct_raters(ratings).collect()}
     assert set(got) == {(1, 202401), (2, 202401), (3, 202401), (3, 202402)}
     assert got[(2, 202401)] == 40 and got[(3, 202401)] == 1 and got[(3, 202402)] == 2
-    assert abs(got[(1, 202401)] - 6000) <= 0.15 * 6000
+    assert abs(got[(1, 202401)] - 6000) <= 0.05 * 6000
 
 
 def test_publish_replaces_whole_table(spark, sf001, compare, duckdb_sql, tmp_path):

@@ -121,28 +121,11 @@ def grouped_dense_top_k(lhs: DataFrame, rhs: DataFrame, k: int, bl: int, br: int
                          F.col("b").alias(out_right), F.col("s").alias(score_col))
 
 
-def _plan_sparse(rows: DataFrame, key: str, task_pairs: int) -> tuple[int, int]:
-    """Entity blocks B (splits a heavy key) and key shards S (splits total work)."""
-    per_key = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    stats = per_key.agg(F.max("n").alias("mx"),
-                        F.sum(F.col("n").cast("double") * F.col("n")).alias("work")).first()
-    largest, work = int(stats["mx"] or 0), float(stats["work"] or 0.0)
-    blocks = max(1, math.ceil(largest / math.sqrt(task_pairs)))
-    shards = max(_parallelism(rows), math.ceil(work / (blocks * blocks) / task_pairs))
-    return blocks, shards
-
-
-def _block_pairs(rows: DataFrame, entity: str, key: str, weight: str, blocks: int,
-                 shards: int | None, norm_col: str | None = None) -> DataFrame:
+def _block_pairs(rows: DataFrame, entity: str, key: str, weight: str, blocks: int) -> DataFrame:
     """Send each row to every block pair (i <= j) containing its block."""
-    extra = [F.col(norm_col).cast("double").alias("n")] if norm_col else []
     keyed = rows.select(F.col(entity).alias("e"), F.col(key).alias("k"),
-                        F.col(weight).cast("double").alias("w"), *extra)
+                        F.col(weight).cast("double").alias("w"))
     keyed = keyed.withColumn("blk", _block("e", blocks))
-    if shards is not None:
-        keyed = keyed.withColumn("s", _block("k", shards))
-    else:
-        keyed = keyed.withColumn("s", F.lit(0))
     other = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
     return (keyed.withColumn("_j", other)
                  .withColumn("bi", F.least("blk", "_j"))
@@ -166,10 +149,24 @@ def sparse_pair_sums(rows: DataFrame, entity: str, key: str, weight: str,
     """For entity pairs a != b sharing a key: ``wsum`` = sum of w_a * w_b, ``keys`` = shared keys.
 
     ``rows`` holds one row per (entity, key).  Output has both orders of
-    every pair, so it is symmetric.
+    every pair, so it is symmetric.  Work is dealt by key, so an entity that
+    most keys share is spread like all others.  A key with too many entities
+    for one task is split into parts, and only its own rows are copied to
+    every pair of them.
     """
-    blocks, shards = _plan_sparse(rows, key, task_pairs)
-    routed = _block_pairs(rows, entity, key, weight, blocks, shards)
+    per_key = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    work = per_key.agg(F.sum(F.col("n").cast("double") * F.col("n"))).first()[0] or 0.0
+    shards = max(_parallelism(rows), math.ceil(work / task_pairs))
+    side = math.isqrt(task_pairs)
+    heavy = per_key.filter(F.col("n") > side).select(
+        F.col(key).alias("k"), F.ceil(F.col("n") / side).cast("int").alias("parts"))
+    keyed = (rows.select(F.col(entity).alias("e"), F.col(key).alias("k"), F.col(weight).cast("double").alias("w"))
+                 .join(heavy, "k", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+                 .withColumn("s", _block("k", shards))
+                 .withColumn("blk", F.pmod(F.xxhash64("e"), F.col("parts")).cast("int")))
+    routed = (keyed.withColumn("_j", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+                   .withColumn("bi", F.least("blk", "_j")).withColumn("bj", F.greatest("blk", "_j"))
+                   .drop("_j", "parts"))
 
     def combine(pdf: pd.DataFrame) -> pd.DataFrame:
         m, cross = _merge_block(pdf)
@@ -230,14 +227,9 @@ def sparse_top_k(rows: DataFrame, entity: str, key: str, weight: str, k: int,
                  out_left: str = "product_id", out_right: str = "neighbor_id",
                  score_col: str = "similarity", entity_block_rows: int = 2048,
                  task_pairs: int = SPARSE_TASK_PAIRS,
-                 dense_key_gain: float = DENSE_KEY_GAIN,
-                 norm_col: str | None = None, pair_norm: str | None = None) -> DataFrame:
+                 dense_key_gain: float = DENSE_KEY_GAIN) -> DataFrame:
     """Per entity the ``k`` others with the largest positive sum of w_a * w_b over shared keys.
 
-    With ``pair_norm`` the sum is divided by sqrt(n_a + n_b) (``"sum"``) or
-    sqrt(n_a * n_b) (``"product"``), n being the entity's ``norm_col`` value
-    (the same on all its rows).
-
     Keys are not sharded, so each block pair sees whole entity vectors and
     scores are exact inside the task; it emits only per-entity top-k
     candidates, and a final window merges them across block pairs.  A task
@@ -249,14 +241,7 @@ def sparse_top_k(rows: DataFrame, entity: str, key: str, weight: str, k: int,
     work = float(stats["work"] or 0.0)
     n_entities = rows.select(entity).distinct().count()
     blocks = max(1, math.ceil(n_entities / entity_block_rows), math.ceil(math.sqrt(work / task_pairs)))
-    if pair_norm not in (None, "sum", "product") or (pair_norm is None) != (norm_col is None):
-        raise ValueError("pair_norm must be 'sum' or 'product' and come with norm_col")
-    routed = _block_pairs(rows, entity, key, weight, blocks, None, norm_col)
-
-    def entity_norms(part: pd.DataFrame, ids: np.ndarray) -> np.ndarray:
-        values = np.zeros(len(ids))
-        values[np.searchsorted(ids, part["e"].to_numpy(np.int64))] = part["n"].to_numpy(np.float64)
-        return values
+    routed = _block_pairs(rows, entity, key, weight, blocks)
 
     def best(pdf: pd.DataFrame) -> pd.DataFrame:
         i, j = int(pdf["bi"].iloc[0]), int(pdf["bj"].iloc[0])
@@ -264,10 +249,6 @@ def sparse_top_k(rows: DataFrame, entity: str, key: str, weight: str, k: int,
         right = left if i == j else pdf.loc[pdf["blk"] == j]
         lid, rid, scores = _score_block(left, right, dense_key_gain)
         eligible = (scores > 0) & (lid[:, None] != rid[None, :])
-        if pair_norm is not None:
-            nl, nr = entity_norms(left, lid), entity_norms(right, rid)
-            both = (nl[:, None] + nr[None, :]) if pair_norm == "sum" else (nl[:, None] * nr[None, :])
-            scores = scores / np.sqrt(both)
         ii, jj = _block_top_k(lid, scores, rid, k, eligible)
         a, b, s = [lid[ii]], [rid[jj]], [scores[ii, jj]]
         if i != j:
@@ -278,7 +259,7 @@ def sparse_top_k(rows: DataFrame, entity: str, key: str, weight: str, k: int,
         return pd.DataFrame({"a": np.concatenate(a), "b": np.concatenate(b),
                              "s": np.concatenate(s)})
 
-    candidates = routed.groupBy("bi", "bj", "s").applyInPandas(best, "a long, b long, s double")
+    candidates = routed.groupBy("bi", "bj").applyInPandas(best, "a long, b long, s double")
     ranked = top_k_per_group(candidates, ["a"], [score_key("s").desc(), F.col("b").asc()], k)
     return ranked.select(F.col("a").alias(out_left), F.col("rank").cast("int"),
                          F.col("b").alias(out_right), F.col("s").alias(score_col))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyspark
 import pytest
 
 from shelfrank.operators import blocked
@@ -38,6 +39,24 @@ def test_pair_sums_split_hot_key(spark, compare, task_pairs):
     compare(got.select("a", "b", "wsum", "keys"), _brute_pairs(pdf)[["a", "b", "wsum", "keys"]])
 
 
+def test_hot_entity_is_spread_over_tasks(spark, monkeypatch):
+    """Made-up rows: every user holds product 1, so it has half of all rows."""
+    rows = [(p, u, 1.0) for u in range(400) for p in (1, 2 + u % 50)] + [(p, 400, 1.0) for p in range(1, 52)]
+    table = spark.createDataFrame(rows, "product_id long, user_id long, w double")
+    groups = []
+    original = pyspark.sql.GroupedData.applyInPandas
+
+    def watched(self, func, schema):
+        groups.append(self._df)
+        return original(self, func, schema)
+
+    monkeypatch.setattr(pyspark.sql.GroupedData, "applyInPandas", watched)
+    got = blocked.sparse_pair_sums(table, "product_id", "user_id", "w", task_pairs=400)
+    largest = groups[0].groupBy("bi", "bj", "s").count().agg({"count": "max"}).first()[0]
+    assert largest <= 0.2 * len(rows)
+    assert {r.b: r.keys for r in got.filter("a = 1").collect()} == {p: 9 for p in range(2, 52)}
+
+
 @pytest.mark.parametrize("block_rows, gain", [(8, 0), (8, 10**9), (2048, 50)])
 def test_top_k_with_hot_key(spark, block_rows, gain):
     pdf = _hot_rows(11)

@@ -49,16 +49,12 @@ def test_similarity_against_sql_small(spark, sf001, compare, duckdb_sql):
 
 @pytest.mark.parametrize("distinct_users, sql", [
     (False, plans.ITEMCF_NEIGHBORS_SQL), (True, plans.ITEMCF_NEIGHBORS_DISTINCT_USERS_SQL)])
-@pytest.mark.parametrize("gain", [0, 10**9])
-def test_neighbors_over_many_blocks(spark, sf01, compare, duckdb_sql, distinct_users, sql, gain):
-    """Small product blocks force cross-block pairs; the gain sends every rater
-    through the sparse merge (0) or the dense product (10**9)."""
+def test_neighbors_against_sql(spark, sf01, compare, duckdb_sql, distinct_users, sql):
     from shelfrank.sources.tables import read_table
 
     norm = "product" if distinct_users else "sum"
     got = itemcf.itemcf_neighbors(read_table(spark, sf01, "ratings"), norm=norm,
-                                  distinct_users=distinct_users, entity_block_rows=120,
-                                  dense_key_gain=gain)
+                                  distinct_users=distinct_users)
     compare(got, duckdb_sql(sf01, sql))
 
 

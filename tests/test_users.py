@@ -7,6 +7,8 @@ import datetime as dt
 import pandas as pd
 
 from shelfrank.operators.users import lookup_users_by_name, merge_users
+from shelfrank.plans import users as plans
+from shelfrank.sources.tables import read_published, read_table
 
 USERS = "user_id long, username string, first int, created_at timestamp"
 CHANGES = "change_id long, op string, user_id long, username string, first int, changed_at timestamp"
@@ -64,3 +66,17 @@ def test_against_brute_force(spark, sf01):
     changes = spark.read.parquet(f"{sf01}/account_changes.parquet")
     got = {(r.user_id, r.username, r.first) for r in merge_users(users, changes).collect()}
     assert got == brute_force_merge(users.toPandas(), changes.toPandas())
+
+
+def test_activity_segments_against_sql(spark, sf001, compare, duckdb_sql):
+    compare(plans.run_user_activity_segments(spark, sf001), duckdb_sql(sf001, plans.USER_ACTIVITY_SEGMENTS_SQL))
+
+
+def test_erasing_deleted_users(spark, sf01, compare, duckdb_sql, tmp_path):
+    removed = plans.run_erase_deleted_users(spark, sf01, out_root=str(tmp_path))
+    compare(removed, duckdb_sql(sf01, plans.ERASE_DELETED_USERS_SQL))
+    sums = removed.groupBy().sum("ratings_removed", "interests_removed", "vectors_removed").first()
+    for name, gone in zip(("ratings", "user_interests", "user_factors"), sums):
+        before, after = read_table(spark, sf01, name), read_published(spark, str(tmp_path), f"{name}_erased")
+        assert after.columns == before.columns and after.count() == before.count() - gone
+    assert sums[0] > 0

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import heapq
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,12 +35,13 @@ def merge_users(users: DataFrame, changes: DataFrame) -> DataFrame:
     spark = users.sparkSession
     named = changes.filter(F.col("username").isNotNull()).select("username").distinct()
     ids = changes.filter(F.col("user_id").isNotNull()).select("user_id").distinct()
-    n_deletes = changes.filter(F.col("op") == "delete").count()
-    by_name = users.join(named, "username", "left_semi")
-    by_id = users.join(ids, "user_id", "left_semi")
-    top_ids = users.select("user_id").orderBy(F.col("user_id").desc()).limit(n_deletes + 1)
+    by_name = users.join(named, "username", "left_semi").select(*users.columns)
+    by_id = users.join(ids, "user_id", "left_semi").select(*users.columns)
+    # The largest id that no change deletes; all larger ones are in by_id.
+    deleted = changes.filter(F.col("op") == "delete").select("user_id")
+    top_id = users.join(deleted, "user_id", "left_anti").agg(F.max("user_id").alias("user_id"))
     facts = (by_name.unionByName(by_id).unionByName(
-                 top_ids.join(users, "user_id")).distinct()
+                 top_id.join(users, "user_id").select(*users.columns)).distinct()
                     .select(F.lit("fact").alias("kind"), F.lit(None).cast("bigint").alias("change_id"),
                             F.lit(None).cast("string").alias("op"), "user_id", "username", "first",
                             F.col("created_at").alias("at")))
@@ -52,6 +55,8 @@ def merge_users(users: DataFrame, changes: DataFrame) -> DataFrame:
         holders: dict = {}
         for uid, (name, _, _) in live.items():
             holders.setdefault(name, set()).add(uid)
+        largest = [-uid for uid in live]       # a heap; deleted ids leave it when they come up
+        heapq.heapify(largest)
         touched: set = set()
         steps = pdf[pdf["kind"] == "change"].sort_values(["at", "change_id"])
         for r in steps.itertuples():
@@ -60,7 +65,10 @@ def merge_users(users: DataFrame, changes: DataFrame) -> DataFrame:
                 if name is None or (isinstance(name, float) and pd.isna(name)) or name == "" \
                         or holders.get(name):
                     continue
-                new_id = (max(live) if live else 0) + 1
+                while largest and -largest[0] not in live:
+                    heapq.heappop(largest)
+                new_id = (-largest[0] if largest else 0) + 1
+                heapq.heappush(largest, -new_id)
                 first = None if pd.isna(r.first) else int(r.first)
                 live[new_id] = (name, first, r.at)
                 holders.setdefault(name, set()).add(new_id)

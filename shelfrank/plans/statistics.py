@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import statistics as stats
-from ..session import work_path
+from ..session import shared_dir, work_path
 from ..sources.tables import publish_table, read_published, read_table
 
 
@@ -48,15 +48,17 @@ def run_rating_statistics_job(spark: SparkSession, tables_dir: str,
                               out_root: str | None = None) -> DataFrame:
     """Publish the most-rated, monthly most-rated and average-score tables.
 
-    Returns count and mean per rated product.  The rating table is read once
-    per published table; each publish replaces its table as a whole.
+    Returns count and mean per rated product.  The rating table is read once,
+    for monthly sums that yield all tables; each publish replaces its table as a whole.
     """
     out_root = out_root or work_path(spark, "serving")
-    ratings = _ratings(spark, tables_dir)
-    publish_table(stats.popular_products(ratings), out_root, "rate_more_products")
-    publish_table(stats.monthly_popular_products(ratings), out_root, "rate_more_recently_products")
-    publish_table(stats.average_scores(ratings), out_root, "average_products")
-    return stats.product_rating_summary(ratings)
+    shared_dir(spark)
+    monthly = stats.monthly_sums(_ratings(spark, tables_dir)).checkpoint()
+    summary = stats.product_rating_summary(monthly)
+    publish_table(stats.rank_by_count(summary), out_root, "rate_more_products")
+    publish_table(monthly.select("product_id", "yearmonth", "rating_count"), out_root, "rate_more_recently_products")
+    publish_table(stats.rank_by_mean(summary), out_root, "average_products")
+    return summary
 
 
 def run_publish_table_overwrite(spark: SparkSession, tables_dir: str,

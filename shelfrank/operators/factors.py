@@ -8,12 +8,15 @@ every other) runs blocked, see ``blocked.dense_top_k``.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.vectors import as_doubles, dot, is_usable, norm
 from ..session import shared_dir
 from .blocked import dense_top_k
+from .ratings import latest_rating_per_pair
 
 FACTOR_DIMS = 8
 USER_LIST_LENGTH = 20
@@ -50,6 +53,36 @@ def recommend_for_users(user_factors: DataFrame, product_factors: DataFrame,
                        score_col="score")
 
 
+def fold_in_users(ratings: DataFrame, user_factors: DataFrame, product_factors: DataFrame,
+                  reg: float, dims: int = FACTOR_DIMS) -> DataFrame:
+    """Vectors (user_id, features) of users who rated but have no usable vector yet.
+
+    A vector minimises the squared error over the user's n current ratings of
+    products with usable vectors, plus ``reg`` * n times its own squared length, as
+    a training step with fixed product vectors does.  Only sums of fixed size per user are shuffled.
+    """
+    known = usable_vectors(user_factors, "user_id", dims).select("user_id")
+    rated = latest_rating_per_pair(ratings.join(known, "user_id", "left_anti")).join(
+        usable_vectors(product_factors, "product_id", dims), "product_id")
+    y = [F.col("features")[i] for i in range(dims)]
+    upper = [(i, j) for i in range(dims) for j in range(i, dims)]
+    sums = rated.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("n"), F.array(*[F.sum(y[i] * y[j]) for i, j in upper]).alias("products"),
+        F.array(*[F.sum(F.col("score") * v) for v in y]).alias("target"))
+
+    def solve(batches):
+        rows, columns = np.array(upper).T
+        for pdf in batches:
+            if len(pdf):
+                left = np.zeros((len(pdf), dims, dims))
+                left[:, rows, columns] = left[:, columns, rows] = np.stack(pdf["products"])
+                left += reg * pdf["n"].to_numpy()[:, None, None] * np.eye(dims)
+                found = np.linalg.solve(left, np.stack(pdf["target"])[:, :, None])[:, :, 0]
+                yield pd.DataFrame({"user_id": pdf["user_id"], "features": list(found)})
+
+    return sums.mapInPandas(solve, "user_id long, features array<double>")
+
+
 def factor_similarity(product_factors: DataFrame, threshold: float = SIMILARITY_THRESHOLD,
                       k: int = SIMILAR_LIST_LENGTH, dims: int = FACTOR_DIMS) -> DataFrame:
     """Per product up to ``k`` other products with cosine strictly above ``threshold``.
@@ -99,8 +132,6 @@ def approx_similar_products(product_factors: DataFrame, threshold: float = SIMIL
     """
     import math
 
-    import numpy as np
-    import pandas as pd
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 

@@ -14,7 +14,7 @@ from shelfrank.session import build_session
 
 SHOP_TABLES = ["ratings", "products", "shop_users", "account_changes", "user_interests",
                "app_log", "catalog_lines", "rating_lines", "metadata_lines",
-               "product_factors", "user_factors"]
+               "product_factors", "user_factors", "page_requests"]
 
 
 def data_root() -> str:

@@ -223,6 +223,42 @@ def _score_block(left: pd.DataFrame, right: pd.DataFrame,
     return lid, rid, scores
 
 
+def most_shared_keys(left: DataFrame, right: DataFrame, left_id: str, right_id: str, key: str, k: int,
+                     block_rows: int = DENSE_BLOCK_ROWS) -> DataFrame:
+    """Per left entity the ``k`` right entities that share most keys with it, at least one.
+
+    Both sides hold one row per (entity, key).  Ties go to the smaller right
+    id.  A task counts the keys that one block of each side shares and emits
+    ``k`` candidates per left entity, however many share a key.
+    """
+    bl = max(1, math.ceil(left.select(left_id).distinct().count() / block_rows))
+    br = max(1, math.ceil(right.select(right_id).distinct().count() / block_rows))
+
+    def side(rows: DataFrame, entity: str, own: str, n: int, other: str, n_other: int) -> DataFrame:
+        return (rows.select(F.col(entity).alias("e"), F.col(key).alias("k"), F.lit(1.0).alias("w"))
+                    .withColumn(own, _block("e", n))
+                    .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1)))))
+
+    def best(lp: pd.DataFrame, rp: pd.DataFrame) -> pd.DataFrame:
+        lid, rid, shared = _score_block(lp, rp, DENSE_KEY_GAIN)
+        if not shared.size:
+            return pd.DataFrame({"a": lid[:0], "b": rid[:0], "s": np.zeros(0, np.int64)})
+        # right ids ascend, so one number orders by shared keys and then by id
+        order = np.arange(len(rid)) - np.rint(shared) * len(rid)
+        first = np.argpartition(order, min(k, len(rid)) - 1, axis=1)[:, :k]
+        ii, jj = np.repeat(np.arange(len(lid)), first.shape[1]), first.ravel()
+        counts = np.rint(shared[ii, jj]).astype(np.int64)
+        some = counts > 0
+        return pd.DataFrame({"a": lid[ii][some], "b": rid[jj][some], "s": counts[some]})
+
+    candidates = (side(left, left_id, "bl", bl, "br", br).groupBy("bl", "br")
+                  .cogroup(side(right, right_id, "br", br, "bl", bl).groupBy("bl", "br"))
+                  .applyInPandas(best, "a long, b long, s long"))
+    ranked = top_k_per_group(candidates, ["a"], [F.col("s").desc(), F.col("b").asc()], k)
+    return ranked.select(F.col("a").alias(left_id), F.col("rank").cast("int"),
+                         F.col("b").alias(right_id), F.col("s").alias("shared"))
+
+
 def sparse_top_k(rows: DataFrame, entity: str, key: str, weight: str, k: int,
                  out_left: str = "product_id", out_right: str = "neighbor_id",
                  score_col: str = "similarity", entity_block_rows: int = 2048,

@@ -52,8 +52,7 @@ def run_secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of all documents, learnt from the labels of four folds in five."""
     docs, held_out = read_table(spark, tables_dir, "documents"), _fold("doc_id", 5) == 0
-    labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic").filter(~held_out)
-    model = toxicity.fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.fit_toxicity(docs, read_table(spark, tables_dir, "labels").filter(~held_out))
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

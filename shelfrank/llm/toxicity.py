@@ -20,9 +20,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .tables import stored
 from .wordhash import PIECE_BYTES, string_bytes
 
-TRAIN_DOCS = 12_000    # labelled documents of each class that are used for training, about
+TRAIN_DOCS = 12_000    # labelled documents of each class that are drawn for training, about
 LANDMARKS = 400
 TRAIN_WORDS = 6_000
 DECAY = 0.5
@@ -182,19 +183,23 @@ def _sentence_words(labelled: DataFrame) -> DataFrame:
     return words.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
 
 
-def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
-                 train_docs: int = TRAIN_DOCS, seed: int = 3) -> ToxicityModel | None:
-    """Fit on about ``train_docs`` labelled texts of each class (label 1 toxic, 0 clean).
+def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                 label_col: str = "toxic", train_docs: int = TRAIN_DOCS, seed: int = 3) -> ToxicityModel | None:
+    """Fit on the texts of about ``train_docs`` labelled ids of each class (label 1 toxic, 0 clean).
 
-    Rows without a text or a label are left out.  None if either class is
-    missing or no word tells them apart.
+    ``labels`` holds ids and labels, ``docs`` ids and texts.  Training ids are
+    drawn before texts are looked up, so that their number is bounded and
+    only their texts leave the scan.  Rows without an id, a text or a label are
+    left out.  None if either class is missing or no word tells them apart.
     """
-    known = labelled.select(_prepared(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic")
-                            ).filter("text is not null and toxic in (0, 1)")
+    known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic")
+                          ).filter("id is not null and toxic in (0, 1)")
     sizes = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
         return None
-    sample = known.sampleBy("toxic", {k: min(1.0, train_docs / n) for k, n in sizes.items()}, seed).dropDuplicates(["text"])
+    drawn = known.sampleBy("toxic", {k: min(1.0, train_docs / n) for k, n in sizes.items()}, seed)
+    texts = docs.select(F.col(id_col).alias("id"), _prepared(text_col).alias("text")).filter("text is not null")
+    sample = stored(texts.join(F.broadcast(drawn), "id").select("toxic", "text").dropDuplicates(["text"]), "labelled-texts")
     words = _sentence_words(sample).cache()
     # A word marks toxic sentences if it hardly occurs elsewhere.
     share = F.col("toxic") / (F.col("toxic") + F.col("clean") + 0.5)

@@ -86,7 +86,8 @@ def find_passages(index: DataFrame, words: DataFrame) -> DataFrame:
 
     expected = candidates.join(words, "item").select(
         "doc", "item", "item_id", "size", "shift", (F.col("pos") + F.col("shift")).cast("int").alias("pos"), "term")
-    found = index.join(touched, "doc", "left_semi").join(expected, ["doc", "pos", "term"])
+    # repeated rows of a document have their postings repeated too
+    found = index.join(touched, "doc", "left_semi").join(expected, ["doc", "pos", "term"]).distinct()
     line = Window.partitionBy("doc", "item", "shift")
     runs = (found.withColumn("run", F.col("pos") - F.row_number().over(line.orderBy("pos")))
             .groupBy("doc", "item", "item_id", "size", "shift", "run")

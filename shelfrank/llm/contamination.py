@@ -1,9 +1,10 @@
 """Benchmark passages in training documents, found with a positional inverted index.
 
 The index stores where each word of the benchmark stands in the training
-documents.  Every window of an item starts from its two rarest words: only
-places that hold both at the right distance are candidates.  Their remaining
-words are then looked up in the index too, which yields exact phrases and, where some words
+documents.  Every window of an item starts from its rarest words: only places
+that hold two of them at the right distance are candidates.  As many more words
+are tried as may differ, so no match is missed.  The remaining words of candidates
+are then looked up in the index too, which yields exact phrases and, where some words
 differ, proximity matches.
 """
 
@@ -52,16 +53,21 @@ def build_index(docs: DataFrame, terms: DataFrame, id_col: str = "doc_id", text_
 
 
 def _anchors(words: DataFrame, index: DataFrame) -> DataFrame:
-    """Two rarest words of every window: (item, first, second), as positions in the item."""
+    """Rarest words of every window: (item, seeds), as positions in the item.
+
+    Any match of the window has two of them in place, or the only one.  Words
+    that no document has use up some of those that may differ.
+    """
     frequency = index.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     last = F.greatest(F.col("size") - WINDOW_WORDS + 1, F.lit(1))
     starts = F.sequence(F.greatest(F.col("pos") - WINDOW_WORDS + 1, F.lit(1)).cast("long"),
                         F.least(F.col("pos").cast("long"), last))
     ranked = (words.join(frequency, "term", "left").fillna(0, ["df"]).select("item", "pos", "df", F.explode(starts).alias("start"))
               .groupBy("item", "start").agg(F.sort_array(F.collect_list(F.struct("df", "pos"))).alias("by_df")))
-    return (ranked.filter("by_df[0].df > 0")
-            .select("item", F.expr("by_df[0].pos").alias("first"),
-                    F.expr("by_df[least(1, size(by_df) - 1)].pos").alias("second")).distinct())
+    occurring = F.filter("by_df", lambda w: w["df"] > 0)
+    spare = F.greatest(F.size("by_df") - NEAR_WORDS, F.lit(0)) - F.size("by_df") + F.size("occurring")
+    return (ranked.withColumn("occurring", occurring).withColumn("spare", spare).filter("spare >= 0")
+            .select("item", F.slice("occurring.pos", F.lit(1), F.col("spare") + 2).alias("seeds")).distinct())
 
 
 def find_passages(index: DataFrame, words: DataFrame) -> DataFrame:
@@ -69,34 +75,39 @@ def find_passages(index: DataFrame, words: DataFrame) -> DataFrame:
 
     Returns (doc, item_id, start, stop, exact): word positions, from 1, stop
     included.  An exact match is a longest run of at least ten consecutive item words; an item of
-    fewer words must occur whole.  Where no run is that long but eight item
-    words stand in place next to the two rarest ones, one row with ``exact`` false
-    tells from where to where.
+    fewer words must occur whole.  Where no run is that long but eight words of
+    a window of ten stand in place, one row with ``exact`` false tells from where to where.
     """
     words = stored(words, "item-words")
     anchors = stored(_anchors(words, index), "anchors")
-    ends = anchors.select("item", F.col("first").alias("pos")).union(anchors.select("item", "second")).distinct()
-    seeds = stored(words.join(ends, ["item", "pos"]).select("item", F.col("pos").alias("at"), "term"), "anchor-terms")
+    tried = anchors.select("item", F.explode("seeds").alias("pos")).distinct()
+    seeds = stored(words.join(tried, ["item", "pos"]).select("item", F.col("pos").alias("at"), "term"), "anchor-terms")
     hits = (index.join(seeds, "term").select("doc", "item", (F.col("pos") - F.col("at")).alias("shift"), "at")
             .groupBy("doc", "item", "shift").agg(F.collect_set("at").alias("found")))
-    pairs = anchors.groupBy("item").agg(F.collect_set(F.struct("first", "second")).alias("pairs"))
-    both = F.exists("pairs", lambda p: F.array_contains("found", p["first"]) & F.array_contains("found", p["second"]))
-    candidates = stored(hits.join(pairs, "item").filter(both).select("doc", "item", "shift"), "candidates")
+    windows = anchors.groupBy("item").agg(F.collect_set("seeds").alias("windows"))
+    needed = F.least(F.lit(2), F.size(F.col("windows")[0]))
+    together = F.exists("windows", lambda w: F.size(F.array_intersect("found", w)) >= needed)
+    candidates = stored(hits.join(windows, "item").filter((F.size("found") >= needed) & together)
+                        .select("doc", "item", "shift"), "candidates")
     touched = stored(candidates.select("doc").distinct(), "candidate-documents")
 
     expected = candidates.join(words, "item").select(
         "doc", "item", "item_id", "size", "shift", (F.col("pos") + F.col("shift")).cast("int").alias("pos"), "term")
     # repeated rows of a document have their postings repeated too
     found = index.join(touched, "doc", "left_semi").join(expected, ["doc", "pos", "term"]).distinct()
-    line = Window.partitionBy("doc", "item", "shift")
-    runs = (found.withColumn("run", F.col("pos") - F.row_number().over(line.orderBy("pos")))
+    line = Window.partitionBy("doc", "item", "shift").orderBy("pos")
+    window = line.rangeBetween(0, WINDOW_WORDS - 1)
+    close = F.col("in_window") >= NEAR_WORDS
+    runs = (found.withColumn("run", F.col("pos") - F.row_number().over(line))
+            .withColumn("in_window", F.count(F.lit(1)).over(window)).withColumn("window_stop", F.max("pos").over(window))
             .groupBy("doc", "item", "item_id", "size", "shift", "run")
-            .agg(F.min("pos").alias("start"), F.max("pos").alias("stop"), F.count(F.lit(1)).alias("n"))
+            .agg(F.min("pos").alias("start"), F.max("pos").alias("stop"), F.count(F.lit(1)).alias("n"),
+                 F.min(F.when(close, F.col("pos"))).alias("near_start"), F.max(F.when(close, F.col("window_stop"))).alias("near_stop"))
             .withColumn("exact", F.col("n") >= F.least("size", F.lit(WINDOW_WORDS))))
     exact = runs.filter("exact").select("doc", "item_id", "start", "stop", "exact")
     near = (runs.groupBy("doc", "item", "item_id", "shift")
-            .agg(F.min("start").alias("start"), F.max("stop").alias("stop"), F.sum("n").alias("n"),
-                 F.max("exact").alias("exact")).filter(f"n >= {NEAR_WORDS} and not exact"))
+            .agg(F.min("near_start").alias("start"), F.max("near_stop").alias("stop"), F.max("exact").alias("exact"))
+            .filter("start is not null and not exact"))
     return stored(exact.union(near.select("doc", "item_id", "start", "stop", "exact")), "passages")
 
 

@@ -2,7 +2,8 @@
 
 Each record is a gzip member of its own.  The reader checks each member and
 record; where a check fails it looks for the next member or version line that
-does hold a record, goes on from there, and logs the bytes in between.
+does hold a record, goes on from there, and logs the bytes in between.  Sound
+records of a damaged member with several are kept.
 """
 
 from __future__ import annotations
@@ -125,32 +126,69 @@ def _record(data: bytes, at: int) -> tuple[int, dict] | str:
         "payload_length": int(length) if length.isdigit() else len(payload), "payload_sha1": sha1, "payload": payload}
 
 
+def _unpacked(data: bytes, at: int) -> tuple[bytes, int, str]:
+    """What the gzip member at ``at`` holds up to any damage, how far it was read, and what is wrong with it."""
+    unpacker = zlib.decompressobj(31)
+    try:
+        plain = unpacker.decompress(memoryview(data)[at:])
+        return plain, len(data) - len(unpacker.unused_data), "" if unpacker.eof else "unfinished member"
+    except zlib.error:
+        pass
+    # A call that fails loses all that it unpacked, so ever smaller steps lead up to the damage.
+    unpacker, parts, step = zlib.decompressobj(31), [], 1 << 16
+    while step and at < len(data):
+        before = unpacker.copy()
+        try:
+            parts.append(unpacker.decompress(data[at:at + step]))
+            at += step
+        except zlib.error:
+            unpacker, step = before, step >> 4
+    return b"".join(parts), min(at, len(data)), "member fails its check"
+
+
+def _pieces(plain: bytes) -> Iterator[dict | str]:
+    """The sound records of unpacked bytes, and for each gap what is wrong and where."""
+    at, gap, why = 0, None, ""
+    while at < len(plain) or gap is not None:
+        record = _record(plain, at) if at < len(plain) else None
+        if isinstance(record, str):
+            if gap is None:
+                gap, why = at, record
+            line = _VERSION.search(plain, at + 1)
+            at = line.start() if line else len(plain)
+            continue
+        if gap is not None:
+            yield f"{why} (unpacked bytes {gap} to {at} of the member)"
+            gap = None
+        if record:
+            yield record[1]
+            at = record[0]
+
+
 def salvage(data: bytes) -> Iterator[dict]:
     """All sound records of an archive, compressed or not, and a row for each quarantined gap.
 
     Rows have ``start`` and ``stop``, byte positions in the archive; gaps have
-    a ``problem`` and nothing else.  Salvage never gives up before the end.
+    a ``problem`` and nothing else.  Records and gaps inside a gzip member have the member's
+    positions.  If a member fails its check although all its records pass theirs, a
+    single record is quarantined; several are kept, with a row for the problem.
+    Salvage never gives up before the end.
     """
     at, gap, problem = 0, None, ""
     while at < len(data):
-        found, stop = [], at
+        found, gaps, stop = [], [], at
         if data.startswith(_MEMBER, at):
-            unpacker = zlib.decompressobj(31)
-            try:
-                plain = unpacker.decompress(memoryview(data)[at:])
-                stop = len(data) - len(unpacker.unused_data)
-                why = "" if unpacker.eof else "unfinished member"
-            except zlib.error:
-                plain, why = b"", "member fails its check"
-            inner = 0
-            while not why and inner < len(plain):
-                record = _record(plain, inner)
-                if isinstance(record, str):
-                    why = record
-                else:
-                    inner = record[0]
-                    found.append(record[1])
-            sound = not why
+            plain, stop, why = _unpacked(data, at)
+            for piece in _pieces(plain):
+                (gaps if isinstance(piece, str) else found).append(piece)
+            if why and not gaps:
+                found, gaps = found if len(found) > 1 else [], [why]
+            sound = bool(found) or not gaps
+            if sound and why:
+                # The damage may have hidden where the member ends.
+                member, line = data.find(_MEMBER, at + 1), _VERSION.search(data, stop)
+                stop = min(member if member > 0 else len(data), line.start() if line else len(data))
+            why = why or "".join(gaps[:1])
         else:
             record = _record(data, at)
             sound = not isinstance(record, str)
@@ -164,6 +202,8 @@ def salvage(data: bytes) -> Iterator[dict]:
                 gap = None
             for record in found:
                 yield {"start": at, "stop": stop, **record}
+            for inside in gaps:
+                yield {"start": at, "stop": stop, "problem": inside}
             at = stop
             continue
         if gap is None:

@@ -165,9 +165,17 @@ def fit_machine(toxic: list[str], clean: list[str]) -> tuple[np.ndarray, float]:
     return table, float(w[-1])
 
 
+# A word of one letter, or of a sign read as one, and the white space between it and another such word.
+_SINGLE = r"[^\p{L}\s01345@]*+[\p{L}01345@][^\p{L}\s01345@]*+"
+_SPACED = rf"(?<!\S)({_SINGLE})\s+(?={_SINGLE}(?!\S))"
+
+
 def _prepared(text_col: str) -> Column:
-    """The text in lower case, with a space ahead so that its first word starts like others."""
-    return F.concat(F.lit(" "), F.lower(F.col(text_col).cast("string")))
+    """The text in lower case, with a space ahead so that its first word starts like others.
+
+    Runs of single letters become one word, as white space may part the letters of an insult.
+    """
+    return F.concat(F.lit(" "), F.regexp_replace(F.lower(F.col(text_col).cast("string")), _SPACED, "$1"))
 
 
 def _sentence_words(labelled: DataFrame) -> DataFrame:

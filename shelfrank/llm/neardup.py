@@ -125,18 +125,15 @@ def _strongest_tree(marks: np.ndarray) -> Iterator[tuple[int, int]]:
             yield now, int(via[now])
 
 
-def _open_pairs(marks: np.ndarray, roots: np.ndarray, sizes: np.ndarray, band: int) -> Iterator[tuple[int, int]]:
-    """Likely pairs whose nodes still lie in different components, if ``band`` is the first they agree in.
+def _open_pairs(marks: np.ndarray, roots: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Likely pairs whose nodes still lie in different components.
 
     Sets of too different sizes can't be similar enough.
     """
     for i in range(len(marks) - 1):
         low, high = np.minimum(sizes[i + 1:], sizes[i]), np.maximum(sizes[i + 1:], sizes[i])
         others = np.flatnonzero((roots[i + 1:] != roots[i]) & (low * SIMILARITY[1] >= high * SIMILARITY[0])) + i + 1
-        same = marks[others] == marks[i]
-        likely = same.sum(axis=1) >= LIKELY
-        agree = same[likely][:, :BANDS * BAND_ROWS].reshape(-1, BANDS, BAND_ROWS).all(axis=2)
-        for j in others[likely][agree.argmax(axis=1) == band]:
+        for j in others[(marks[others] == marks[i]).sum(axis=1) >= LIKELY]:
             yield i, int(j)
 
 
@@ -146,12 +143,12 @@ def _propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         roots = table["root"].to_numpy(zero_copy_only=False) if "root" in table.column_names else None
         marks = np.frombuffer(b"".join(table["mark"].to_pylist()), np.uint8).reshape(-1, COORDINATES)
         if roots is not None:
-            sizes, bands = table["n_shingles"].to_numpy(), table["band"].to_numpy()
+            sizes = table["n_shingles"].to_numpy()
         left, right = [], []
         for start, stop in zip(cuts[:-1], cuts[1:]):
             part = marks[start:stop]
             pairs = _strongest_tree(part) if roots is None else _open_pairs(
-                part, roots[start:stop], sizes[start:stop], bands[start])
+                part, roots[start:stop], sizes[start:stop])
             for i, j in pairs:
                 a, b = nodes[start + i], nodes[start + j]
                 left.append(max(a, b))
@@ -177,7 +174,7 @@ def _proposals(members: DataFrame, buckets: DataFrame, marks: DataFrame) -> Data
               .withColumn("block", F.explode(F.when((blocks > 1) & probe, F.sequence(F.lit(0), blocks - 1))
                                              .otherwise(F.array(F.pmod(spread, blocks).cast("int")))))
               .withColumn("place", F.xxhash64("bucket", "block"))
-              .select("place", "node", "mark", *(["root", "band", "n_shingles"] if "root" in members.columns else [])))
+              .select("place", "node", "mark", *(["root", "n_shingles"] if "root" in members.columns else [])))
     return (placed.repartition("place").sortWithinPartitions("place")
             .mapInArrow(_propose, "a binary, b binary").distinct())
 
@@ -218,7 +215,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.min("id").alias("least_id"), F.count(F.lit(1)).alias("rows"),
         F.first("bands").alias("bands"), F.first("mark").alias("mark"), F.first("n_shingles").alias("n_shingles")), "nodes")
     marks = nodes.select("node", "mark", "n_shingles")
-    banded = nodes.select("node", F.posexplode("bands").alias("band", "bucket"))
+    banded = nodes.select("node", F.explode("bands").alias("bucket"))
     # Buckets with the same nodes propose the same pairs: one of them is enough.
     buckets = (banded.groupBy("bucket")
                .agg(F.count(F.lit(1)).alias("size"),
@@ -226,7 +223,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                .filter("size > 1").groupBy("size", "content").agg(F.min("bucket").alias("bucket"))
                .select("bucket", "size"))
     buckets = stored(buckets, "buckets")
-    members = stored(banded.drop("band").join(buckets.select("bucket"), "bucket"), "members")
+    members = stored(banded.join(buckets.select("bucket"), "bucket"), "members")
 
     first = stored(_proposals(members, buckets, marks), "proposals")
     wanted = members.select("node").distinct()
@@ -238,7 +235,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     roots = connected_components(links)
 
     rooted = (banded.join(wanted, "node").join(roots, "node", "left")
-              .select("bucket", "band", "node", F.coalesce("root", "node").alias("root")))
+              .select("bucket", "node", F.coalesce("root", "node").alias("root")))
     open_buckets = (rooted.groupBy("bucket", "root").agg(F.count(F.lit(1)).alias("n"))
                     .groupBy("bucket").agg(F.sum("n").alias("size"), F.max_by("root", "n").alias("main"),
                                            F.count(F.lit(1)).alias("parts"))

@@ -22,7 +22,7 @@ from .tables import stored, text_key
 UNKNOWN = "unknown"
 TRAIN_PARAGRAPHS = 5_000   # paragraphs of the corpus in the unknown class, about
 FALSE_ALARMS = 0.001       # share of these that may score as licences
-COMMON = 0.005             # n-grams in a larger share of the corpus' paragraphs say nothing about licences
+COMMON = 0.005             # n-grams in a larger share of the corpus' different paragraphs without a notice say nothing about licences
 CONFIRMED = 0.6            # share of a notice's n-grams that a paragraph must have
 
 # Usual notices of common licence families.
@@ -106,9 +106,15 @@ def fit_licenses(docs: DataFrame, text_col: str = "text", paragraphs: int = TRAI
     corpus = stored(_lines(docs.sample(share, seed), text_col).select(F.lit(UNKNOWN).alias("family"), _grams(F.col("line")).alias("grams"))
                     .union(spark.sql(f"SELECT '{UNKNOWN}', array('')")), "license-paragraphs")
     known = parts.select(F.explode("grams").alias("gram")).distinct()
-    counts = corpus.select(F.explode("grams").alias("gram")).groupBy("gram").count()
+    # Notices may stand in any share of the documents, so they don't make their own words common.
+    notices = F.broadcast(_notices(spark).select(_grams(F.col("notice")).alias("telling")))
+    alike = F.size(F.array_intersect("grams", "telling")) >= CONFIRMED * F.size("telling")
+    ordinary = corpus.join(notices, alike, "left_anti").select("grams").distinct().cache()
+    counts = ordinary.select(F.explode("grams").alias("gram")).groupBy("gram").count()
     often = {r["gram"]: r["count"] or 0 for r in known.join(counts, "gram", "left").collect()}
-    grams = sorted(g for g, n in often.items() if n <= COMMON * corpus.count())
+    size = ordinary.count()
+    ordinary.unpersist()
+    grams = sorted(g for g, n in often.items() if n <= COMMON * size)
     # Lines of the corpus that look like notices themselves are no examples of unknown text.
     other = corpus.filter(F.size(F.array_intersect("grams", F.array(*map(F.lit, grams)))) < 3)
     place = F.array_position(F.array(*map(F.lit, families)), F.col("family")).cast("double") - 1

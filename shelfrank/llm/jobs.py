@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ..session import work_path
 from ..sources.tables import read_table
-from . import bpe, contamination, exactdup, langid, licenses, neardup, quality, secrets, toxicity, warc
+from . import bpe, contamination, exactdup, jaccardjoin, langid, licenses, neardup, quality, secrets, toxicity, warc
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -38,6 +38,12 @@ def run_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_shingles", "component_id", "kept")
 
 
+def run_jaccard_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of all documents that similar sets of four-word shingles link."""
+    return jaccardjoin.jaccard_components(read_table(spark, tables_dir, "documents")).select(
+        "doc_id", "n_shingles", "component_id")
+
+
 def run_secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets in all documents, with a ledger that starts empty."""
     ledger = secrets.ScanLedger(spark, work_path(spark, "secret-ledger", fresh=True))

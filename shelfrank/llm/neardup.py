@@ -6,37 +6,24 @@ value that the second permutation, shifted circularly by k, has at those
 places.  A coordinate thus costs one step along an array instead of a hash
 function of its own.
 
-Documents with equal shingle sets form one node.  Nodes that agree in a band
-of coordinates meet in a bucket.  A bucket first proposes only the strongest
-tree of likely links between its nodes; after these are confirmed on the full
-shingle sets, it proposes every likely pair that still lies in two components.
-Copies are therefore never expanded into pairs, and yet no pair of a bucket
-that could join two components goes unchecked.
+A band of coordinates is one signature.  Documents that share one are compared
+on their full shingle sets, as ``setlinks`` describes.
 """
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from .components import connected_components
-from .tables import attach_groups, keep_documents, stored, text_key, whole_groups
-from .wordhash import SHINGLE_WORDS, shingles, word_hashes
+from .shinglesets import similar_documents
+from .tables import keep_documents, stored
+from .wordhash import SHINGLE_WORDS
 
 POSITIONS_LOG2 = 22
-COORDINATES = 512      # all compared when a bucket proposes links
 BANDS, BAND_ROWS = 32, 4   # a pair of similarity 0.75 misses every band once in 170,000 times
-SIMILARITY = (75, 100)
-# Agreeing coordinates from which a pair is likely enough to be compared in
-# full: 4.5 standard deviations below what similarity 0.75 gives on average.
-LIKELY = 340
-BLOCK_NODES = 2048     # nodes of a bucket that one task compares with each other
+COORDINATES = BANDS * BAND_ROWS
+PERCENT = 75
 
 _cache: dict[str, np.ndarray] = {}
 
@@ -70,123 +57,9 @@ def _bands(coordinates: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def _documents(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
-    """Row number and shingle set of every text of a batch, in order."""
-    for row, words, counts in word_hashes(batch.column("text")):
-        ends = np.cumsum(counts)
-        for i, end in enumerate(ends):
-            yield row + i, shingles(words[end - counts[i]:end])
-
-
-def _set_key(members: np.ndarray) -> bytes:
-    return hashlib.blake2b(members.tobytes(), digest_size=16).digest()
-
-
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        keys, sizes, bands, marks = [], [], [], []
-        for _, members in _documents(batch):
-            sizes.append(len(members))
-            keys.append(_set_key(members) if len(members) else None)
-            if len(members):
-                coordinates = signature(members)
-                bands.append(_bands(coordinates))
-                marks.append(coordinates.astype(np.uint8).tobytes())
-            else:
-                bands.append(None)
-                marks.append(None)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), batch.column("text_key"), pa.array(keys, pa.binary()), pa.array(sizes, pa.int64()),
-             pa.array(bands, pa.list_(pa.int64())), pa.array(marks, pa.binary())],
-            ["id", "text_key", "node", "n_shingles", "bands", "mark"])
-
-
-def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for at in range(0, batch.num_rows, 256):
-            found = [m for _, m in _documents(batch.slice(at, 256)) if len(m)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([_set_key(m) for m in found], pa.binary()),
-                 pa.array([m.view(np.int64) for m in found], pa.list_(pa.int64()))], ["node", "members"])
-
-
-def _strongest_tree(marks: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Pairs of the maximum spanning forest over likely pairs."""
-    n = len(marks)
-    best, via, left = np.full(n, -1), np.zeros(n, np.int64), np.ones(n, bool)
-    now = 0
-    for _ in range(n - 1):
-        left[now] = False
-        agree = (marks == marks[now]).sum(axis=1)
-        nearer = agree > best
-        best[nearer], via[nearer] = agree[nearer], now
-        now = int(np.where(left, best, -1).argmax())
-        if best[now] >= LIKELY:
-            yield now, int(via[now])
-
-
-def _open_pairs(marks: np.ndarray, roots: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Likely pairs whose nodes still lie in different components.
-
-    Sets of too different sizes can't be similar enough.
-    """
-    for i in range(len(marks) - 1):
-        low, high = np.minimum(sizes[i + 1:], sizes[i]), np.maximum(sizes[i + 1:], sizes[i])
-        others = np.flatnonzero((roots[i + 1:] != roots[i]) & (low * SIMILARITY[1] >= high * SIMILARITY[0])) + i + 1
-        for j in others[(marks[others] == marks[i]).sum(axis=1) >= LIKELY]:
-            yield i, int(j)
-
-
-def _propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for table, cuts in whole_groups(batches, "place"):
-        nodes = table["node"].to_numpy(zero_copy_only=False)
-        roots = table["root"].to_numpy(zero_copy_only=False) if "root" in table.column_names else None
-        marks = np.frombuffer(b"".join(table["mark"].to_pylist()), np.uint8).reshape(-1, COORDINATES)
-        if roots is not None:
-            sizes = table["n_shingles"].to_numpy()
-        left, right = [], []
-        for start, stop in zip(cuts[:-1], cuts[1:]):
-            part = marks[start:stop]
-            pairs = _strongest_tree(part) if roots is None else _open_pairs(
-                part, roots[start:stop], sizes[start:stop])
-            for i, j in pairs:
-                a, b = nodes[start + i], nodes[start + j]
-                left.append(max(a, b))
-                right.append(min(a, b))
-        yield pa.RecordBatch.from_arrays([pa.array(left, pa.binary()), pa.array(right, pa.binary())], ["a", "b"])
-
-
-def _proposals(members: DataFrame, buckets: DataFrame, marks: DataFrame) -> DataFrame:
-    """Pairs of nodes that a bucket finds likely, each once.
-
-    A bucket of more than ``BLOCK_NODES`` nodes is dealt to several blocks.
-    Its probes go to every block: in the first pass (no ``root`` column) a few
-    nodes picked by hash, which tie the blocks together; in the second pass
-    all nodes outside the bucket's largest component.
-    """
-    blocks = F.ceil(F.col("size") / BLOCK_NODES).cast("int")
-    spread = F.xxhash64("node")
-    if "root" in members.columns:
-        probe = F.col("root") != F.col("main")
-    else:
-        probe = F.pmod(spread, F.col("size")) < 32
-    placed = (members.join(buckets, "bucket").join(marks, "node")
-              .withColumn("block", F.explode(F.when((blocks > 1) & probe, F.sequence(F.lit(0), blocks - 1))
-                                             .otherwise(F.array(F.pmod(spread, blocks).cast("int")))))
-              .withColumn("place", F.xxhash64("bucket", "block"))
-              .select("place", "node", "mark", *(["root", "n_shingles"] if "root" in members.columns else [])))
-    return (placed.repartition("place").sortWithinPartitions("place")
-            .mapInArrow(_propose, "a binary, b binary").distinct())
-
-
-def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
-    left = sets.select(F.col("node").alias("a"), F.col("members").alias("of_a"))
-    right = sets.select(F.col("node").alias("b"), F.col("members").alias("of_b"))
-    common = F.size(F.array_intersect("of_a", "of_b"))
-    union = F.size("of_a") + F.size("of_b") - F.col("common")
-    return (pairs.join(right, "b").join(left, "a").withColumn("common", common)
-            .filter(F.col("common") * SIMILARITY[1] >= union * SIMILARITY[0]).select("a", "b"))
+def signatures(shingle_hashes: np.ndarray) -> np.ndarray:
+    """One key for every band of a non-empty set's coordinates."""
+    return np.unique(_bands(signature(shingle_hashes)))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -194,68 +67,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Returns one row per input row: the id, ``n_shingles``, ``component_id``
     (the smallest id reachable over links, the document's own included),
-    ``kept`` (the id equals ``component_id``) and ``node``, a key that rows with
-    equal shingle sets share, and
-    ``text_key``.  A text of fewer than five words is one shingle.
-    Null, empty and blank texts have no shingles and are linked with nothing.
-    Rows with a null id are grouped like others but never name a component;
-    if all rows of a component lack an id, ``component_id`` is null and all are
-    kept.  Repeated rows are returned as often as they come.  Other columns
-    are ignored.
+    ``kept`` (the id equals ``component_id``) and ``text_key``.  See
+    ``shinglesets.similar_documents`` for short, empty and null texts, null ids
+    and repeated rows.
     """
-    given = docs.select(F.col(id_col).alias("id"), text_key(text_col).alias("text_key"),
-                        F.col(text_col).cast("string").alias("text"))
-    id_type = given.schema["id"].dataType
-    sketches = stored(given.mapInArrow(_sketch, T.StructType([
-        T.StructField("id", id_type), T.StructField("text_key", T.LongType()), T.StructField("node", T.BinaryType()),
-        T.StructField("n_shingles", T.LongType()), T.StructField("bands", T.ArrayType(T.LongType())),
-        T.StructField("mark", T.BinaryType())])), "sketches")
-
-    nodes = stored(sketches.filter("node is not null").groupBy("node").agg(
-        F.min("id").alias("least_id"), F.count(F.lit(1)).alias("rows"),
-        F.first("bands").alias("bands"), F.first("mark").alias("mark"), F.first("n_shingles").alias("n_shingles")), "nodes")
-    marks = nodes.select("node", "mark", "n_shingles")
-    banded = nodes.select("node", F.explode("bands").alias("bucket"))
-    # Buckets with the same nodes propose the same pairs: one of them is enough.
-    buckets = (banded.groupBy("bucket")
-               .agg(F.count(F.lit(1)).alias("size"),
-                    F.sum(F.xxhash64("node").cast("decimal(20,0)")).alias("content"))
-               .filter("size > 1").groupBy("size", "content").agg(F.min("bucket").alias("bucket"))
-               .select("bucket", "size"))
-    buckets = stored(buckets, "buckets")
-    members = stored(banded.join(buckets.select("bucket"), "bucket"), "members")
-
-    first = stored(_proposals(members, buckets, marks), "proposals")
-    wanted = members.select("node").distinct()
-    texts = wanted.join(nodes, "node").select(F.col("least_id").alias("id")).distinct()
-    sets = stored(given.join(texts, given["id"].eqNullSafe(texts["id"]), "left_semi").select("text")
-                  .mapInArrow(_shingle_sets, "node binary, members array<bigint>")
-                  .join(wanted, "node", "left_semi").dropDuplicates(["node"]), "shingle-sets")
-    links = stored(_confirmed(first, sets), "links")
-    roots = connected_components(links)
-
-    rooted = (banded.join(wanted, "node").join(roots, "node", "left")
-              .select("bucket", "node", F.coalesce("root", "node").alias("root")))
-    open_buckets = (rooted.groupBy("bucket", "root").agg(F.count(F.lit(1)).alias("n"))
-                    .groupBy("bucket").agg(F.sum("n").alias("size"), F.max_by("root", "n").alias("main"),
-                                           F.count(F.lit(1)).alias("parts"))
-                    .filter("parts > 1").drop("parts"))
-    second = _proposals(rooted, open_buckets, marks).join(first, ["a", "b"], "left_anti")
-    late = stored(_confirmed(stored(second, "proposals"), sets), "links")
-    if not late.isEmpty():
-        roots = connected_components(links.union(late))
-
-    rooted_nodes = (nodes.select("node", "least_id", "rows").join(roots, "node", "left")
-                    .withColumn("root", F.coalesce("root", "node")))
-    least = rooted_nodes.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    facts = stored(rooted_nodes.join(least, "root").select("node", "rows", "component_id"), "components")
-    grouped = attach_groups(sketches.filter("node is not null").select("id", "text_key", "n_shingles", "node"),
-                            facts, "node", "rows", sketches.count()).drop("rows")
-    alone = sketches.filter("node is null").select(
-        "id", "text_key", "n_shingles", "node", F.col("id").alias("component_id"))
-    return grouped.unionByName(alone).select(
-        F.col("id").alias(id_col), "n_shingles", "component_id",
-        F.col("id").eqNullSafe(F.col("component_id")).alias("kept"), "node", "text_key")
+    found = similar_documents(docs, id_col, text_col, SHINGLE_WORDS, PERCENT, signatures)
+    return found.withColumn("kept", F.col(id_col).eqNullSafe(F.col("component_id")))
 
 
 def distinct_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -65,42 +65,38 @@ def spanning_links(members: np.ndarray, sizes: np.ndarray, roots: np.ndarray,
             left = left[~reached]
 
 
-def _links_task(percent: int):
+def _links_task(read_sets: Callable[[pa.Table], list[np.ndarray]], percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, cuts in whole_groups(batches, "place"):
-            nodes, roots, sizes = (table[c].to_numpy() for c in ("node", "root", "size"))
-            members = table["members"].combine_chunks()
-            members = members.flatten().to_numpy()
-            ends = np.concatenate([[0], np.cumsum(sizes)])
+            nodes, roots = table["node"].to_numpy(), table["root"].to_numpy()
             a, b = [], []
             for start, stop in zip(cuts[:-1], cuts[1:]):
-                order = start + np.argsort(nodes[start:stop], kind="stable")      # the centre comes first
-                part = members[ends[start]:ends[stop]]
-                if (order[1:] < order[:-1]).any():
-                    part = np.concatenate([members[ends[i]:ends[i + 1]] for i in order])
-                for i, j in spanning_links(part, sizes[order], roots[order], percent):
-                    a.append(nodes[order[i]])
-                    b.append(nodes[order[j]])
+                sets = read_sets(table.slice(start, stop - start))
+                for i, j in spanning_links(np.concatenate(sets), np.array([len(m) for m in sets]),
+                                           roots[start:stop], percent):
+                    a.append(nodes[start + i])
+                    b.append(nodes[start + j])
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
     return run
 
 
-def _compared(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links within each place; ``placed`` has place, node and root."""
-    return stored(placed.join(sets, "node").select("place", "node", "root", "size", "members")
-                  .repartition("place").sortWithinPartitions("place")
-                  .mapInArrow(_links_task(percent), "a long, b long"), "links")
-
-
-def similar_components(buckets: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+def similar_components(buckets: DataFrame, sizes: DataFrame, with_contents: Callable[[DataFrame], DataFrame],
+                       read_sets: Callable[[pa.Table], list[np.ndarray]], percent: int) -> DataFrame:
     """Return (node, root) for every node that similar sets tie to another one.
 
-    ``buckets`` has columns bucket and node (a long), each pair once.
-    ``sets_of`` takes a table of nodes and returns node, size and members (its
-    distinct numbers).  Two sets are tied if their Jaccard similarity is at least
+    ``buckets`` has columns bucket and node (a long), each pair once, and
+    ``sizes`` node and size.  ``with_contents`` adds to rows with a column node
+    the columns from which ``read_sets`` then makes each row's set, an array of
+    distinct numbers.  Two sets are tied if their Jaccard similarity is at least
     ``percent`` / 100 and they share a bucket.  ``root`` is the smallest node
     of a component.
     """
+    def compared(placed: DataFrame) -> DataFrame:
+        """Links within each place; in its order by node the centre comes first."""
+        return stored(with_contents(placed).repartition("place").dropDuplicates(["place", "node"])
+                      .sortWithinPartitions("place", "node")
+                      .mapInArrow(_links_task(read_sets, percent), "a long, b long"), "links")
+
     centres = buckets.groupBy("bucket").agg(F.min("node").alias("centre"), F.max("node").alias("last"),
                                             F.count(F.lit(1)).alias("n")).filter("n > 1")
     centres = stored(centres, "buckets")
@@ -108,9 +104,7 @@ def similar_components(buckets: DataFrame, sets_of: Callable[[DataFrame], DataFr
     larger = buckets.join(centres.filter("n > 2").select("bucket", "centre"), "bucket").select("centre", "node")
     around = stored(pairs.union(larger).filter("node != centre").distinct(), "gatherings")
 
-    wanted = around.select("node").union(around.select("centre")).distinct()
-    sets = stored(sets_of(wanted).select("node", "size", "members"), "sets")
-    weighed = around.join(sets.select("node", "size"), "node")
+    weighed = around.join(sizes, "node")
     gatherings = weighed.groupBy("centre").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("total")).withColumn(
         "blocks", F.ceil(F.greatest(F.col("n") / BLOCK_NODES, F.col("total") / BLOCK_MEMBERS)).cast("int"))
     gatherings = stored(gatherings.select("centre", "n", "blocks"), "gathering-sizes")
@@ -119,8 +113,8 @@ def similar_components(buckets: DataFrame, sets_of: Callable[[DataFrame], DataFr
 
     with_centres = dealt.select("centre", "node", "block").union(
         gatherings.select("centre", F.col("centre").alias("node"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
-    links = _compared(with_centres.select(F.xxhash64("centre", "block").alias("place"), "node",
-                                          F.col("node").alias("root")), sets, percent)
+    links = compared(with_centres.select(F.xxhash64("centre", "block").alias("place"), "node",
+                                         F.col("node").alias("root")))
     roots = connected_components(links)
 
     split = dealt.filter("blocks > 1")
@@ -133,6 +127,8 @@ def similar_components(buckets: DataFrame, sets_of: Callable[[DataFrame], DataFr
     rows = outside.groupBy("centre").agg(F.collect_set("block").alias("rows"))
     inside = rooted.join(rows, "centre").select("centre", F.explode("rows").alias("row"), F.col("block").alias("column"),
                                                 "node", "root")
-    placed = outside.select("centre", F.col("block").alias("row"), "column", "node", "root").union(inside).distinct()
-    late = _compared(placed.select(F.xxhash64("centre", "row", "column").alias("place"), "node", "root"), sets, percent)
-    return roots if late.isEmpty() else connected_components(links.union(late))
+    placed = stored(outside.select("centre", F.col("block").alias("row"), "column", "node", "root").union(inside)
+                    .select(F.xxhash64("centre", "row", "column").alias("place"), "node", "root"), "placed")
+    if placed.isEmpty():
+        return roots
+    return connected_components(links.union(compared(placed)))

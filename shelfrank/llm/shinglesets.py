@@ -50,14 +50,11 @@ def _sketch(width: int, signatures: Callable[[np.ndarray], np.ndarray]):
     return run
 
 
-def _members(width: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for at in range(0, whole.num_rows, SET_BATCH_ROWS):
-                sets = [m for m in _documents(whole.slice(at, SET_BATCH_ROWS), width) if len(m)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([_set_key(m) for m in sets], pa.binary()), pa.array([len(m) for m in sets], pa.int64()),
-                     pa.array([m.view(np.int64) for m in sets], pa.list_(pa.int64()))], ["key", "size", "members"])
+def _read_sets(width: int):
+    """The shingle sets of rows with a text and its set's key; a text of another set counts as empty."""
+    def run(rows: pa.Table) -> list[np.ndarray]:
+        found = [m for batch in rows.combine_chunks().to_batches() for m in _documents(batch, width)]
+        return [m if _set_key(m) == key else m[:0] for m, key in zip(found, rows["key"].to_pylist())]
     return run
 
 
@@ -78,22 +75,22 @@ def similar_documents(docs: DataFrame, id_col: str, text_col: str, width: int, p
     """
     given = docs.select(F.col(id_col).alias("id"), text_key(text_col).alias("text_key"),
                         F.col(text_col).cast("string").alias("text"))
+    given = given.withColumn("row_key", F.xxhash64("id", "text_key"))
     sketches = stored(given.mapInArrow(_sketch(width, signatures), T.StructType([
         T.StructField("id", given.schema["id"].dataType), T.StructField("text_key", T.LongType()),
         T.StructField("key", T.BinaryType()), T.StructField("n_shingles", T.LongType()),
         T.StructField("signatures", T.ArrayType(T.LongType()))])), "sketches")
     nodes = stored(sketches.filter("key is not null").groupBy("key").agg(
-        F.min("id").alias("least_id"), F.count(F.lit(1)).alias("rows"), F.first("signatures").alias("signatures"))
+        F.min("id").alias("least_id"), F.count(F.lit(1)).alias("rows"), F.min(F.xxhash64("id", "text_key")).alias("row_key"),
+        F.first("n_shingles").alias("size"), F.first("signatures").alias("signatures"))
         .withColumn("node", F.monotonically_increasing_id()), "nodes")
 
-    def sets_of(wanted: DataFrame) -> DataFrame:
-        keys = nodes.select("node", "key", "least_id").join(wanted, "node")
-        ids = keys.select(F.col("least_id").alias("id")).distinct()
-        found = (given.join(ids, given["id"].eqNullSafe(ids["id"]), "left_semi").select("text")
-                 .mapInArrow(_members(width), "key binary, size long, members array<bigint>"))
-        return found.join(keys, "key").dropDuplicates(["node"])
+    def with_texts(placed: DataFrame) -> DataFrame:
+        return placed.join(nodes.select("node", "key", "row_key"), "node").join(
+            given.select("row_key", "text"), "row_key").drop("row_key")
 
-    roots = similar_components(nodes.select("node", F.explode("signatures").alias("bucket")), sets_of, percent)
+    roots = similar_components(nodes.select("node", F.explode("signatures").alias("bucket")),
+                               nodes.select("node", "size"), with_texts, _read_sets(width), percent)
     rooted = (nodes.select("node", "key", "least_id", "rows").join(roots, "node", "left")
               .withColumn("root", F.coalesce("root", "node")))
     least = rooted.groupBy("root").agg(F.min("least_id").alias("component_id"))

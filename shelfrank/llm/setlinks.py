@@ -101,7 +101,8 @@ def similar_components(buckets: DataFrame, sizes: DataFrame, with_contents: Call
                                             F.count(F.lit(1)).alias("n")).filter("n > 1")
     centres = stored(centres, "buckets")
     pairs = centres.filter("n = 2").select("centre", F.col("last").alias("node"))
-    larger = buckets.join(centres.filter("n > 2").select("bucket", "centre"), "bucket").select("centre", "node")
+    # Merge joins at every size: what they join grows with the documents.
+    larger = buckets.hint("merge").join(centres.filter("n > 2").select("bucket", "centre"), "bucket").select("centre", "node")
     around = stored(pairs.union(larger).filter("node != centre").distinct(), "gatherings")
 
     weighed = around.join(sizes, "node")

@@ -87,7 +87,7 @@ def similar_documents(docs: DataFrame, id_col: str, text_col: str, width: int, p
 
     def with_texts(placed: DataFrame) -> DataFrame:
         return placed.join(nodes.select("node", "key", "row_key"), "node").join(
-            given.select("row_key", "text"), "row_key").drop("row_key")
+            given.select("row_key", "text").hint("merge"), "row_key").drop("row_key")
 
     roots = similar_components(nodes.select("node", F.explode("signatures").alias("bucket")),
                                nodes.select("node", "size"), with_texts, _read_sets(width), percent)

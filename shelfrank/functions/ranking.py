@@ -67,3 +67,18 @@ def global_positions(df: DataFrame, order: Sequence[Column], out_col: str = "ran
     joined = ranged.join(F.broadcast(offsets.select("_bucket", "_offset")), "_bucket")
     return (joined.withColumn(out_col, (F.col("_offset") + F.col("_local") + F.lit(start)))
                   .drop("_mid", "_bucket", "_local", "_offset"))
+
+
+def running_total(df: DataFrame, position: str, value: str, out_col: str, slice_rows: int = 1 << 16) -> DataFrame:
+    """The sum of ``value`` over all rows up to each one, in the order of ``position``.
+
+    ``position`` holds distinct whole numbers without wide gaps.  Sums form within slices of
+    it; only one number per slice is summed in one place.
+    """
+    cut = df.withColumn("_slice", F.floor(F.col(position) / slice_rows))
+    sums = cut.groupBy("_slice").agg(F.sum(value).alias("_sum"))
+    earlier = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    before = sums.select("_slice", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before"))
+    within = F.sum(value).over(Window.partitionBy("_slice").orderBy(position))
+    return (cut.withColumn(out_col, within).join(before, "_slice")
+            .withColumn(out_col, F.col(out_col) + F.col("_before")).drop("_slice", "_before"))

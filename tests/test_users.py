@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pandas as pd
 
@@ -51,7 +52,7 @@ def brute_force_merge(users: pd.DataFrame, changes: pd.DataFrame) -> set:
     for r in changes.drop_duplicates("change_id").sort_values(["changed_at", "change_id"]).itertuples():
         if r.op == "insert":
             if isinstance(r.username, str) and r.username and r.username not in {v[0] for v in table.values()}:
-                table[max(table) + 1] = (r.username, None if pd.isna(r.first) else int(r.first))
+                table[max(table, default=0) + 1] = (r.username, None if pd.isna(r.first) else int(r.first))
         elif r.op == "update" and not pd.isna(r.user_id) and int(r.user_id) in table:
             name, first = table[int(r.user_id)]
             table[int(r.user_id)] = (r.username if isinstance(r.username, str) and r.username else name,
@@ -68,6 +69,24 @@ def test_against_brute_force(spark, sf01):
     assert got == brute_force_merge(users.toPandas(), changes.toPandas())
 
 
+def test_a_batch_a_third_the_size_of_the_table(spark):
+    """Made-up changes that often free names, reuse them, and delete the newest accounts."""
+    rng = random.Random(11)
+    for size in (900, 30, 0):
+        users = [(i * 2, f"u{rng.randrange(size)}", i % 2, t(0)) for i in range(1, size + 1)]
+        changes, top = [], 2 * size
+        for i in range(max(size // 3, 12)):
+            op = rng.choice(["insert", "insert", "update", "delete"])
+            near_top = rng.random() < .4
+            uid = None if op == "insert" else top + rng.randint(-4, 12) if near_top else rng.randint(1, max(top, 1))
+            name = rng.choice([None, "", f"u{rng.randrange(size + 5)}", f"n{rng.randrange(20)}"])
+            changes.append((i, op, uid, name, rng.choice([None, 0, 1]), t(i % 50)))
+        users, changes = spark.createDataFrame(users, USERS), spark.createDataFrame(changes, CHANGES)
+        merged = merge_users(users, changes).collect()
+        got = {(r.user_id, r.username, r.first) for r in merged}
+        assert len(got) == len(merged) and got == brute_force_merge(users.toPandas(), changes.toPandas())
+
+
 def test_activity_segments_against_sql(spark, sf001, compare, duckdb_sql):
     compare(plans.run_user_activity_segments(spark, sf001), duckdb_sql(sf001, plans.USER_ACTIVITY_SEGMENTS_SQL))
 

@@ -130,6 +130,5 @@ def similar_components(buckets: DataFrame, sizes: DataFrame, with_contents: Call
                                                 "node", "root")
     placed = stored(outside.select("centre", F.col("block").alias("row"), "column", "node", "root").union(inside)
                     .select(F.xxhash64("centre", "row", "column").alias("place"), "node", "root"), "placed")
-    if placed.isEmpty():
-        return roots
-    return connected_components(links.union(compared(placed)))
+    late = None if placed.isEmpty() else compared(placed)
+    return roots if late is None or late.isEmpty() else connected_components(links.union(late))

@@ -53,17 +53,23 @@ def recommend_for_users(user_factors: DataFrame, product_factors: DataFrame,
                        score_col="score")
 
 
+def finite_vectors(factors: DataFrame) -> DataFrame:
+    """The rows without an infinite element in ``features``."""
+    return factors.filter(~F.coalesce(F.exists("features", lambda x: F.abs(x) == float("inf")), F.lit(False)))
+
+
 def fold_in_users(ratings: DataFrame, user_factors: DataFrame, product_factors: DataFrame,
                   reg: float, dims: int = FACTOR_DIMS) -> DataFrame:
     """Vectors (user_id, features) of users who rated but have no usable vector yet.
 
     A vector minimises the squared error over the user's n current ratings of
     products with usable vectors, plus ``reg`` * n times its own squared length, as
-    a training step with fixed product vectors does.  Only sums of fixed size per user are shuffled.
+    a training step with fixed product vectors does.  Vectors with infinite
+    elements are not usable.  Only sums of fixed size per user are shuffled.
     """
-    known = usable_vectors(user_factors, "user_id", dims).select("user_id")
+    known = usable_vectors(finite_vectors(user_factors), "user_id", dims).select("user_id")
     rated = latest_rating_per_pair(ratings.join(known, "user_id", "left_anti")).join(
-        usable_vectors(product_factors, "product_id", dims), "product_id")
+        usable_vectors(finite_vectors(product_factors), "product_id", dims), "product_id")
     y = [F.col("features")[i] for i in range(dims)]
     upper = [(i, j) for i in range(dims) for j in range(i, dims)]
     sums = rated.groupBy("user_id").agg(

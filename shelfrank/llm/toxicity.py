@@ -1,16 +1,20 @@
 """Toxicity scores from a subsequence string kernel with Nyström landmarks.
 
-Two words are alike if they share three-letter subsequences, also with up to
-two letters between; each letter in between halves a match.  Insults
+Two words are alike if they share four-letter subsequences, also with up to
+two letters between; each letter in between weakens a match a little.  Insults
 with gaps or inserted characters therefore stay close to the plain word.  A
 support vector machine on similarities to a few hundred landmark words (the
 Nyström approximation of the kernel) separates the words of toxic sentences
-from others.  Its decision is linear in the subsequences, so it is stored as
-one table of weights, and scoring a text means adding up table entries.
+from others.  It also learns altered copies of these words, and the clean words
+that it first takes for insults.  Its decision is linear in the subsequences, so
+it is stored as one table of weights, and scoring a text means adding up table
+entries.
 """
 
 from __future__ import annotations
 
+import random
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,11 +28,16 @@ from .tables import stored
 from .wordhash import PIECE_BYTES, string_bytes
 
 TRAIN_DOCS = 12_000    # labelled documents of each class that are drawn for training, about
-LANDMARKS = 400
+LANDMARKS = 500
 TRAIN_WORDS = 6_000
-DECAY = 0.5
-# Offsets of the second and third letter of a subsequence from its first.
-PATTERNS = ((1, 2), (1, 3), (2, 3), (1, 4), (2, 4), (3, 4))
+HARD_WORDS = 8_000     # clean words most like insults that the second fit learns from
+DECAY = 0.8
+# Long words hold more subsequences; scaling by this power of their length lets an insult inside one still stand out.
+LENGTH_POWER = 0.4
+SINGLE_INSULTS = 0.12  # weight of a clean text with one insult put into it, next to the text itself
+# Offsets of the second, third and fourth letter of a subsequence from its first.
+PATTERNS = tuple(sorted(((a, b, c) for c in (3, 4, 5) for b in range(2, c) for a in range(1, b)), key=lambda p: p[2]))
+CODES = 1 << 20        # of subsequences; one more stands for those that would cross a word's end
 
 # Letters 1-26, other letters' bytes 27-31, white space 0; digits that stand in for letters
 # are read as these letters, everything else inside a word is skipped.
@@ -50,41 +59,63 @@ def _letters(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return codes[keep], where
 
 
-def _spans(codes: np.ndarray) -> np.ndarray:
-    """Code of every subsequence pattern at every place; -1 where it would cross a word's end."""
+def _spans(codes: np.ndarray) -> Iterator[tuple[np.float32, np.ndarray]]:
+    """For every pattern its weight and the code of its subsequence at every place."""
     n = len(codes)
     padded = np.concatenate([codes, np.zeros(5, np.uint8)]).astype(np.int32)
     gap = padded == 0
-    crossed = np.zeros(n, bool)
-    out, last = np.empty((len(PATTERNS), n), np.int32), 2
-    crossed |= gap[1:n + 1]
-    for k, (a, b) in enumerate(PATTERNS):
-        while last < b:
-            crossed = crossed | gap[last:n + last]
+    crossed, last = gap[1:n + 1], 1
+    for a, b, c in PATTERNS:
+        while last < c:
             last += 1
-        out[k] = np.where(crossed, -1, (padded[:n] << 10) | (padded[a:n + a] << 5) | padded[b:n + b])
-    return out
-
-
-_WEIGHT = np.array([DECAY ** (b - 2) for _, b in PATTERNS])
-
-
-def word_vectors(words: list[str]) -> np.ndarray:
-    """Explicit kernel features of single words, scaled to length one."""
-    out = np.zeros((len(words), 1 << 15), np.float32)
-    for i, word in enumerate(words):
-        codes, _ = _letters(np.frombuffer(f" {word} ".encode(), np.uint8), np.array([0]))
-        spans = _spans(codes)
-        for weight, row in zip(_WEIGHT, spans):
-            np.add.at(out[i], row[row >= 0], weight)
-        out[i] /= _size(np.array([len(codes) - 1]))
-    return out
+            crossed = crossed | gap[last:n + last]
+        found = (padded[:n] << 15) | (padded[a:n + a] << 10) | (padded[b:n + b] << 5) | padded[c:n + c]
+        yield np.float32(DECAY ** (c - 3)), np.where(crossed, CODES, found)
 
 
 def _size(places: np.ndarray) -> np.ndarray:
-    """Length of the feature vector of a word with its leading gap, all subsequences taken as different."""
-    n = np.maximum(places, 1)[..., None]
-    return np.sqrt((np.maximum(n - np.array([b for _, b in PATTERNS]) + 1, 0) * _WEIGHT ** 2).sum(-1)).clip(0.5)
+    """What the features of a word with its leading gap are divided by, all subsequences taken as different."""
+    found = sum(np.maximum(places - c, 0) * DECAY ** (2 * (c - 3)) for _, _, c in PATTERNS)
+    return np.sqrt(found).clip(0.5) ** LENGTH_POWER
+
+
+def _word_codes(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Letter codes of a list of words, where each word's leading gap is, and the words' sizes."""
+    codes, _ = _letters(np.frombuffer("".join(f" {w}" for w in words).encode(), np.uint8), np.array([0]))
+    gaps = np.flatnonzero(codes == 0)
+    return codes, gaps, _size(np.diff(np.append(gaps, len(codes))))
+
+
+class Landmarks:
+    """Kernel values between any words and a few landmark words."""
+
+    def __init__(self, words: list[str]):
+        codes, gaps, size = _word_codes(words)
+        word = np.searchsorted(gaps, np.arange(len(codes)), "right") - 1
+        spans = list(_spans(codes))
+        self.codes = np.setdiff1d(np.concatenate([found for _, found in spans]), [CODES])
+        self.column = np.full(CODES + 1, len(self.codes), np.int32)
+        self.column[self.codes] = np.arange(len(self.codes))
+        self.features = np.zeros((len(self.codes) + 1, len(words)), np.float32)
+        for weight, found in spans:
+            np.add.at(self.features, (self.column[found], word), weight)
+        self.features[-1] = 0
+        self.features /= size
+
+    def likeness(self, words: list[str]) -> np.ndarray:
+        out = []
+        for i in range(0, len(words), 1000):
+            codes, gaps, size = _word_codes(words[i:i + 1000])
+            sums = np.zeros((len(codes), self.features.shape[1]), np.float32)
+            for weight, found in _spans(codes):
+                sums += weight * self.features[self.column[found]]
+            out.append(np.add.reduceat(sums, gaps) / size[:, None])
+        return np.concatenate(out)
+
+
+def _telling(decisions: np.ndarray) -> np.ndarray:
+    """How telling words are, from 0 to 1; none tells more than one that the machine is sure of (decision 1)."""
+    return 1 / (1 + np.exp(-6 * (np.minimum(decisions, 1.0) - 0.3)))
 
 
 @dataclass
@@ -99,8 +130,8 @@ class ToxicityModel:
     def word_scores(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Starts of words (their leading gap) and the machine's decision on each."""
         sums = np.zeros(len(codes), np.float32)
-        for weight, spans in zip(_WEIGHT.astype(np.float32), _spans(codes)):
-            sums += weight * self.table[spans]
+        for weight, found in _spans(codes):
+            sums += weight * self.table[found]
         gaps = np.flatnonzero(codes == 0)
         if not len(gaps):
             return gaps, np.zeros(0)
@@ -126,8 +157,7 @@ class ToxicityModel:
                     top = np.partition(np.append(part, out[row + i, :2]), -2)[-2:]
                     out[row + i] = top[1], top[0], out[row + i, 2] + len(part)
             row = stop
-        # Only words about as telling as a landmark insult (decision 1) count.
-        out[:, :2] = 1 / (1 + np.exp(-12 * (np.minimum(out[:, :2], 1.0) - 0.75)))
+        out[:, :2] = _telling(out[:, :2])
         out[:, 2] = np.log1p(out[:, 2])
         return out
 
@@ -151,17 +181,33 @@ def _support_vectors(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return _newton(x, lambda f: -share * y * np.maximum(0, 1 - y * f), lambda f: share * (y * f < 1), ridge, 15)
 
 
-def fit_machine(toxic: list[str], clean: list[str]) -> tuple[np.ndarray, float]:
-    """Subsequence weights and constant that separate two lists of words, most telling words first."""
-    words, half = toxic + clean, LANDMARKS // 2
-    marks = word_vectors(toxic[:half] + clean[:half])
-    likeness = np.concatenate([word_vectors(words[i:i + 500]) @ marks.T for i in range(0, len(words), 500)])
-    values, basis = np.linalg.eigh((marks @ marks.T).astype(np.float64))
+def _altered(words: list[str], seed: int = 2) -> list[str]:
+    """For every word a copy with a letter too many and one with a letter missing."""
+    rng, out = random.Random(seed), []
+    for word in words:
+        at = rng.randrange(1, len(word))
+        out.append(word[:at] + rng.choice(string.ascii_lowercase) + word[at:])
+        if len(word) > 3:
+            at = rng.randrange(1, len(word))
+            out.append(word[:at] + word[at + 1:])
+    return out
+
+
+def fit_machine(toxic: list[str], clean: list[str], hard: list[str]) -> tuple[np.ndarray, float]:
+    """Subsequence weights and constant that separate words, in lists with the most telling first.
+
+    ``hard`` are clean words that look like toxic ones.
+    """
+    half = LANDMARKS // 2
+    marks = toxic[:half] + (hard[:half * 3 // 4] + clean[:half // 4] if hard else clean[:half])
+    known = Landmarks(marks)
+    toxic, clean = toxic + _altered(toxic), clean + hard
+    values, basis = np.linalg.eigh((known.likeness(marks)).astype(np.float64))
     good = values > 1e-6 * values.max()
     root = basis[:, good] / np.sqrt(values[good])
-    w = _support_vectors(likeness @ root, np.array([1.0] * len(toxic) + [-1.0] * len(clean)))
-    table = marks.T @ (root @ w[:-1])
-    table = np.append(table, 0).astype(np.float32)     # the last entry serves places that cross a word's end
+    w = _support_vectors(known.likeness(toxic + clean) @ root, np.array([1.0] * len(toxic) + [-1.0] * len(clean)))
+    table = np.zeros(CODES + 1, np.float32)
+    table[known.codes] = known.features[:-1] @ (root @ w[:-1])
     return table, float(w[-1])
 
 
@@ -209,32 +255,58 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     texts = docs.select(F.col(id_col).alias("id"), _prepared(text_col).alias("text")).filter("text is not null")
     sample = stored(texts.join(F.broadcast(drawn), "id").select("toxic", "text").dropDuplicates(["text"]), "labelled-texts")
     words = _sentence_words(sample).cache()
-    # A word marks toxic sentences if it hardly occurs elsewhere.
-    share = F.col("toxic") / (F.col("toxic") + F.col("clean") + 0.5)
-    often = words.filter("toxic + clean > 2")
+    # A word marks toxic sentences if it stands in them more often than chance explains for any word.
+    total = words.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.count(F.lit(1)).alias("n")).first()
+    if not total["toxic"] or not total["clean"]:
+        return None
+    n, usual = F.col("toxic") + F.col("clean"), total["toxic"] / (total["toxic"] + total["clean"])
+    share = F.col("toxic") / n
+    surprise = (F.col("toxic") * F.log(share / usual)
+                + F.when(F.col("clean") > 0, F.col("clean") * F.log((1 - share) / (1 - usual))).otherwise(0.0))
+    marking = (share >= 0.7) & (surprise > float(np.log(total["n"])))
 
     def listed(found: DataFrame, n: int, *order: Column) -> list[str]:
         return [r["word"] for r in found.orderBy(*order, "word").limit(n).collect()]
 
-    toxic = listed(often.filter(share >= 0.8), TRAIN_WORDS // 4, F.desc("toxic"))
-    clean = listed(often.filter(share < 0.5), TRAIN_WORDS // 2, F.desc("clean"))
+    toxic = listed(words.filter(marking), TRAIN_WORDS // 4, F.desc("toxic"))
+    clean = listed(words.filter((n > 2) & (share < 0.5)), TRAIN_WORDS // 2, F.desc("clean"))
     clean += listed(words.filter("toxic = 0 and clean <= 2"), TRAIN_WORDS, F.xxhash64("word"))
-    words.unpersist()
     if not toxic or not clean:
+        words.unpersist()
         return None
-    table, bias = fit_machine(toxic, clean)
-    model = ToxicityModel(table, bias, np.zeros(4))
+    first = ToxicityModel(*fit_machine(toxic, clean, []), np.zeros(4))
+
+    def judge(batches):
+        for batch in batches:
+            if batch.num_rows:
+                codes, _, _ = _word_codes(batch.column("word").to_pylist())
+                yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(first.word_scores(codes)[1])],
+                                                 ["word", "decision"])
+
+    hard = listed(words.filter("toxic = 0").select("word").mapInArrow(judge, "word string, decision double"),
+                  HARD_WORDS, F.desc("decision"))
+    words.unpersist()
+    model = ToxicityModel(*fit_machine(toxic, clean, hard), np.zeros(4))
 
     def measure(batches):
         for batch in batches:
             seen = model.evidence(batch.column("text"))
-            yield pa.RecordBatch.from_arrays([batch.column("toxic"), *map(pa.array, seen.T)], ["toxic", "a", "b", "n"])
+            yield pa.RecordBatch.from_arrays([batch.column("toxic"), *map(pa.array, seen.T)], ["toxic", "top", "second", "n"])
 
-    seen = sample.mapInArrow(measure, "toxic int, a double, b double, n double").toPandas()
-    x = np.hstack([seen[["a", "b", "n"]].to_numpy(), np.ones((len(seen), 1))])
-    y = seen["toxic"].to_numpy(float)
+    seen = sample.mapInArrow(measure, "toxic int, top double, second double, n double").toPandas()
+    x, y = seen[["top", "second", "n"]].to_numpy(), seen["toxic"].to_numpy(float)
     # the sample may hold the classes in other shares than the data
     share = np.array([sizes[int(v)] / max((y == v).sum(), 1) for v in (0.0, 1.0)])[y.astype(int)]
+    # Labelled toxic texts mostly hold several insults.  So that one is enough, also if altered, every clean
+    # text comes again as it would be with one such word.
+    one = x[y == 0]
+    codes, _, _ = _word_codes(toxic + _altered(toxic, seed))
+    insult = np.random.default_rng(seed).choice(_telling(model.word_scores(codes)[1]), len(one))
+    one[:, 1] = np.maximum(np.minimum(one[:, 0], insult), one[:, 1])
+    one[:, 0] = np.maximum(one[:, 0], insult)
+    share = np.concatenate([share, share[y == 0] * SINGLE_INSULTS])
+    x, y = np.vstack([x, one]), np.concatenate([y, np.ones(len(one))])
+    x = np.hstack([x, np.ones((len(x), 1))])
     share *= len(y) / share.sum()
     logistic = lambda f: 1 / (1 + np.exp(-np.clip(f, -30, 30)))
     model.scale = _newton(x, lambda f: share * (logistic(f) - y),

@@ -23,6 +23,7 @@ from .tables import attach_groups, stored
 
 REVISIT_BYTES = 1000     # smaller payloads are stored again instead of pointing to an equal one
 FILE_RECORDS = 50_000
+STEP_BYTES = 1 << 14      # unpacked at a time, so that a small member costs no more than its own size
 _MEMBER = b"\x1f\x8b\x08"
 _VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 _EMPTY_MEMBER = zlib.compressobj(6, zlib.DEFLATED, 31).flush()
@@ -67,7 +68,8 @@ def write_warc(pages: DataFrame, path: str, id_col: str = "page_id", uri_col: st
     payloads of ``REVISIT_BYTES`` or more, the row with the largest id is
     stored and the others revisit it.  Record ids are ``urn:page:<id>``.  Line
     ends and other control characters in a uri become spaces; a null uri is
-    written as empty.  Rows with a null id all count as different pages and
+    written as empty.  An id may come with several payloads; each is a record of its
+    own.  Rows with a null id all count as different pages and
     are stored in full.  Spark's text writer puts the finished members into the files, with
     their last byte as its line separator.
     """
@@ -77,7 +79,7 @@ def write_warc(pages: DataFrame, path: str, id_col: str = "page_id", uri_col: st
     groups = stored(rows.groupBy("digest").agg(F.max("id").alias("refers_to"), F.count(F.lit(1)).alias("n"))
                     .filter("n > 1"), "equal-payloads")
     revisits = stored(attach_groups(rows, groups, "digest", "n", rows.count())
-                      .filter("id < refers_to").select("id", "refers_to").distinct(), "revisits")
+                      .filter("id < refers_to").select("id", F.lower(F.hex("digest")).alias("sha1"), "refers_to").distinct(), "revisits")
     source = pages.select(F.col(id_col).alias("id"),
                           F.regexp_replace(F.coalesce(F.col(uri_col).cast("string"), F.lit("")), r"\p{Cntrl}", " ").alias("uri"),
                           html.cast("binary").alias("payload"), F.sha1(html.cast("binary")).alias("sha1"))
@@ -89,7 +91,7 @@ def write_warc(pages: DataFrame, path: str, id_col: str = "page_id", uri_col: st
                      for r in batch.to_pylist()]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], ["member"])
 
-    (source.join(revisits, "id", "left").mapInArrow(pack, "member binary")
+    (source.join(revisits, ["id", "sha1"], "left").mapInArrow(pack, "member binary")
      .select(F.col("member").cast("string").alias("value"))
      .write.option("lineSep", "\0").option("maxRecordsPerFile", FILE_RECORDS).text(path))
 
@@ -128,21 +130,20 @@ def _record(data: bytes, at: int) -> tuple[int, dict] | str:
 
 def _unpacked(data: bytes, at: int) -> tuple[bytes, int, str]:
     """What the gzip member at ``at`` holds up to any damage, how far it was read, and what is wrong with it."""
-    unpacker = zlib.decompressobj(31)
-    try:
-        plain = unpacker.decompress(memoryview(data)[at:])
-        return plain, len(data) - len(unpacker.unused_data), "" if unpacker.eof else "unfinished member"
-    except zlib.error:
-        pass
-    # A call that fails loses all that it unpacked, so ever smaller steps lead up to the damage.
-    unpacker, parts, step = zlib.decompressobj(31), [], 1 << 16
+    unpacker, parts, step = zlib.decompressobj(31), [], STEP_BYTES
     while step and at < len(data):
+        # A call that fails loses all that it unpacked, so ever smaller steps lead up to the damage.
         before = unpacker.copy()
         try:
             parts.append(unpacker.decompress(data[at:at + step]))
-            at += step
         except zlib.error:
             unpacker, step = before, step >> 4
+            continue
+        at = min(at + step, len(data)) - len(unpacker.unused_data)
+        if unpacker.eof:
+            return b"".join(parts), at, ""
+    if step:
+        return b"".join(parts), at, "unfinished member"
     return b"".join(parts), min(at, len(data)), "member fails its check"
 
 

@@ -3,9 +3,10 @@
 The index stores where each word of the benchmark stands in the training
 documents.  Every window of an item starts from its rarest words: only places
 that hold two of them at the right distance are candidates.  As many more words
-are tried as may differ, so no match is missed.  The remaining words of candidates
-are then looked up in the index too, which yields exact phrases and, where some words
-differ, proximity matches.
+are tried as may differ, so no match is missed.  Each posting also has three bits of
+every word around it, so most places that can't match drop out where they are read.
+The remaining words of candidates are then looked up in the index too, which yields
+exact phrases and, where some words differ, proximity matches.
 """
 
 from __future__ import annotations
@@ -22,34 +23,57 @@ SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
-def _placed_words(text: Column) -> Column:
-    """(pos, word) of a text: words from 1 on, and an empty word before the first and after the last."""
-    return F.posexplode(F.split(F.concat(F.lit(" "), F.coalesce(text.cast("string"), F.lit("")), F.lit(" ")),
-                                SEPARATORS)).alias("pos", "word")
+# One bit for each word around a posting and for the posting's own, three bits apart.
+_PLACES = sum(1 << 3 * i for i in range(2 * WINDOW_WORDS - 1))
+
+
+def _placed_words(texts: DataFrame, *keep: str) -> DataFrame:
+    """(pos, word, around) of the column ``text``, next to the columns ``keep``.
+
+    Words count from 1 on; an empty word stands before the first and after the
+    last.  ``around`` has three bits of each word up to nine places away.
+    """
+    words = F.split(F.concat(F.lit(" "), F.coalesce(F.col("text").cast("string"), F.lit("")), F.lit(" ")), SEPARATORS)
+    digits = F.array_join(F.transform("words", lambda w: F.pmod(F.xxhash64(F.lower(w)), F.lit(8)).cast("string")), "")
+    edge = F.lit("0" * (WINDOW_WORDS - 1))
+    # Parts of binary values are cut out without reading the value from its start.
+    near = F.expr(f"substring(digits, pos + 1, {2 * WINDOW_WORDS - 1})").cast("string")
+    return (texts.select(*keep, words.alias("words"))
+            .select(*keep, "words", F.concat(edge, digits, edge).cast("binary").alias("digits"))
+            .select(*keep, "digits", F.posexplode("words").alias("pos", "word"))
+            .select(*keep, "pos", "word", F.conv(near, 8, 10).cast("long").alias("around")))
+
+
+def _words_in_place(a: str, b: str) -> Column:
+    """At most how many words around two postings are the same, their own included."""
+    differ = F.col(a).bitwiseXOR(F.col(b))
+    differ = differ.bitwiseOR(F.shiftright(differ, 1)).bitwiseOR(F.shiftright(differ, 2))
+    return F.bit_count(F.bitwise_not(differ).bitwiseAND(F.lit(_PLACES)))
 
 
 def item_words(items: DataFrame, id_col: str = "item_id", text_col: str = "text") -> DataFrame:
-    """(item, item_id, size, pos, term) of all words of the benchmark; ``item`` tells repeated ids apart."""
-    words = (items.select(F.col(id_col).cast("string").alias("item_id"), F.xxhash64(id_col, text_col).alias("item"),
-                          F.translate(F.col(text_col).cast("string"), _UPPER, _LOWER).alias("text")).distinct()
-             .select("item", "item_id", _placed_words(F.col("text"))).filter("word != ''"))
+    """(item, item_id, size, pos, term, around) of all words of the benchmark; ``item`` tells repeated ids apart."""
+    texts = items.select(F.col(id_col).cast("string").alias("item_id"), F.xxhash64(id_col, text_col).alias("item"),
+                         F.translate(F.col(text_col).cast("string"), _UPPER, _LOWER).alias("text")).distinct()
+    words = _placed_words(texts, "item", "item_id").filter("word != ''")
     return words.select("item", "item_id", F.count(F.lit(1)).over(Window.partitionBy("item")).alias("size"),
-                        "pos", F.col("word").alias("term"))
+                        "pos", F.col("word").alias("term"), "around")
 
 
 def build_index(docs: DataFrame, terms: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Store the postings (doc, pos, term) of all ``terms`` in ``docs``.
+    """Store the postings (doc, pos, term, around) of all ``terms`` in ``docs``.
 
     The empty term marks both ends of each document.  Postings are written where
     they are found, so building the index shuffles nothing.
     """
     wanted = stored(terms.select("term").distinct().union(docs.sparkSession.sql("SELECT ''"))
                     .select("term", F.lower("term").alias("low")), "index-terms")
-    placed = docs.select(F.xxhash64(F.col(id_col), text_key(text_col)).alias("doc"), _placed_words(F.col(text_col)))
+    placed = _placed_words(docs.select(F.xxhash64(F.col(id_col), text_key(text_col)).alias("doc"),
+                                       F.col(text_col).alias("text")), "doc")
     # lower() also folds letters outside ASCII, which must match as they are
     same = (F.col("word") == F.col("term")) | (F.translate("word", _UPPER, _LOWER) == F.col("term"))
     return stored(placed.withColumn("low", F.lower("word")).join(wanted, "low").filter(same)
-                  .select("doc", F.col("pos").cast("int").alias("pos"), "term"), "postings")
+                  .select("doc", F.col("pos").cast("int").alias("pos"), "term", "around"), "postings")
 
 
 def _anchors(words: DataFrame, index: DataFrame) -> DataFrame:
@@ -81,8 +105,11 @@ def find_passages(index: DataFrame, words: DataFrame) -> DataFrame:
     words = stored(words, "item-words")
     anchors = stored(_anchors(words, index), "anchors")
     tried = anchors.select("item", F.explode("seeds").alias("pos")).distinct()
-    seeds = stored(words.join(tried, ["item", "pos"]).select("item", F.col("pos").alias("at"), "term"), "anchor-terms")
-    hits = (index.join(seeds, "term").select("doc", "item", (F.col("pos") - F.col("at")).alias("shift"), "at")
+    seeds = stored(words.join(tried, ["item", "pos"]).select("item", F.col("pos").alias("at"), "term", "size",
+                                                             F.col("around").alias("expected")), "anchor-terms")
+    hits = (index.join(seeds, "term")
+            .filter(_words_in_place("around", "expected") >= F.least("size", F.lit(NEAR_WORDS)))
+            .select("doc", "item", (F.col("pos") - F.col("at")).alias("shift"), "at")
             .groupBy("doc", "item", "shift").agg(F.collect_set("at").alias("found")))
     windows = anchors.groupBy("item").agg(F.collect_set("seeds").alias("windows"))
     needed = F.least(F.lit(2), F.size(F.col("windows")[0]))
@@ -91,10 +118,10 @@ def find_passages(index: DataFrame, words: DataFrame) -> DataFrame:
                         .select("doc", "item", "shift"), "candidates")
     touched = stored(candidates.select("doc").distinct(), "candidate-documents")
 
-    expected = candidates.join(words, "item").select(
+    expected = candidates.join(words.drop("around"), "item").select(
         "doc", "item", "item_id", "size", "shift", (F.col("pos") + F.col("shift")).cast("int").alias("pos"), "term")
     # repeated rows of a document have their postings repeated too
-    found = index.join(touched, "doc", "left_semi").join(expected, ["doc", "pos", "term"]).distinct()
+    found = index.select("doc", "pos", "term").join(touched, "doc", "left_semi").join(expected, ["doc", "pos", "term"]).distinct()
     line = Window.partitionBy("doc", "item", "shift").orderBy("pos")
     window = line.rangeBetween(0, WINDOW_WORDS - 1)
     close = F.col("in_window") >= NEAR_WORDS

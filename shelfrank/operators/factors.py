@@ -148,9 +148,9 @@ def approx_similar_products(product_factors: DataFrame, threshold: float = SIMIL
     unit = items.select("product_id", F.transform(
         "features", lambda x: x / norm("features")).alias("features")).checkpoint(eager=True)
     n = unit.count()
-    clusters = max(1, min(n, round(n / cluster_size)))
-    if clusters < 2:
+    if n < 2:     # a lone product has no neighbors, and k-means needs rows
         return factor_similarity(product_factors, threshold, k, dims)
+    clusters = max(2, round(n / cluster_size))
     model = KMeans(k=clusters, seed=seed, maxIter=20, distanceMeasure="cosine",
                    featuresCol="vec", predictionCol="home").fit(
         unit.withColumn("vec", array_to_vector("features")))

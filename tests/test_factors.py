@@ -66,3 +66,13 @@ def test_approx_neighbors_recall(spark, sf01):
     assert found.mean() >= 0.9 and (found >= 0.8).mean() >= 0.95
     both = merged.dropna(subset=["similarity_a"])
     assert (both["similarity"] - both["similarity_a"]).abs().max() < 1e-9
+
+
+def test_approx_neighbors_of_small_catalogues_are_exact(spark):
+    rows = [(i, [float((i * 7 + j * 3) % 5 + 1) for j in range(8)]) for i in range(12)]
+    table = spark.createDataFrame(rows, "product_id long, features array<double>")
+    for n in (0, 1, 2, 12):
+        some = table.filter(f"product_id < {n}")
+        pairs = [{(r.product_id, r.neighbor_id) for r in found.collect()}
+                 for found in (factors.approx_similar_products(some), factors.factor_similarity(some))]
+        assert pairs[0] == pairs[1]

@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK_CHARS = 1 << 16
 OVERLAP_CHARS = 1 << 10
+SLICE_ROWS = 128    # rows whose tokens are Python numbers at the same time
 _LOOKAHEAD = 2      # characters after its end that can have shaped a pre-token: 've needs three from its start
 
 _encodings: dict[int, tiktoken.Encoding] = {}
@@ -84,7 +85,7 @@ def encode_text(encoding: tiktoken.Encoding, text: str) -> list[int]:
     return [t for a, b in zip(cuts[:-1], cuts[1:]) for t in encoding.encode_ordinary(text[a:b])]
 
 
-def _encoding(ranks) -> tiktoken.Encoding:
+def shared_encoding(ranks) -> tiktoken.Encoding:
     """The encoder for broadcast ranks, built once per Python process."""
     key = id(ranks.value)
     if key not in _encodings:
@@ -94,6 +95,30 @@ def _encoding(ranks) -> tiktoken.Encoding:
     return _encodings[key]
 
 
+def encode_batches(batches: Iterator[pa.RecordBatch], encoding: tiktoken.Encoding) -> Iterator[pa.RecordBatch]:
+    """Turn batches of (id, text) into small batches of (id, tokens), since tokens take more room than text."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, SLICE_ROWS):
+            part = batch.slice(at, SLICE_ROWS)
+            tokens = [encode_text(encoding, t) for t in part.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(tokens, pa.list_(pa.int32()))],
+                                             ["id", "tokens"])
+
+
+def decode_batches(batches: Iterator[pa.RecordBatch], encoding: tiktoken.Encoding) -> Iterator[pa.RecordBatch]:
+    """Add ``bytes`` to small batches of (id, tokens); null tokens give none."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, SLICE_ROWS):
+            part = batch.slice(at, SLICE_ROWS)
+            found = [encoding.decode_bytes(t or []) for t in part.column("tokens").to_pylist()]
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(found, pa.binary())], ["id", "tokens", "bytes"])
+
+
+def text_rows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The columns (id, text) that ``encode_batches`` takes; null counts as the empty text."""
+    return docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
+
+
 def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Encode every text with the vocabulary ``ranks``, without special tokens: the id and ``tokens``.
 
@@ -101,18 +126,8 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
     encoded as often as they come; other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
-    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = _encoding(shared)
-        for batch in batches:
-            for at in range(0, batch.num_rows, 128):     # tokens take more room than text
-                part = batch.slice(at, 128)
-                tokens = [encode_text(encoding, t) for t in part.column("text").to_pylist()]
-                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(tokens, pa.list_(pa.int32()))],
-                                                 ["id", "tokens"])
-
-    return rows.mapInArrow(run, T.StructType([
+    rows = text_rows(docs, id_col, text_col)
+    return rows.mapInArrow(lambda batches: encode_batches(batches, shared_encoding(shared)), T.StructType([
         T.StructField("id", rows.schema["id"].dataType), T.StructField("tokens", T.ArrayType(T.IntegerType()))])
     ).withColumnRenamed("id", id_col)
 
@@ -121,14 +136,6 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id",
     """Join the bytes of every row's tokens: the id, the tokens and ``bytes``; null tokens give none."""
     shared = encoded.sparkSession.sparkContext.broadcast(ranks)
     rows = encoded.select(F.col(id_col).alias("id"), F.col(tokens_col).alias("tokens"))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = _encoding(shared)
-        for batch in batches:
-            for at in range(0, batch.num_rows, 128):     # as Python numbers, tokens take much more room
-                part = batch.slice(at, 128)
-                found = [encoding.decode_bytes(t or []) for t in part.column("tokens").to_pylist()]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(found, pa.binary())], ["id", "tokens", "bytes"])
-
-    return rows.mapInArrow(run, T.StructType([*rows.schema.fields, T.StructField("bytes", T.BinaryType())])
+    return rows.mapInArrow(lambda batches: decode_batches(batches, shared_encoding(shared)),
+                           T.StructType([*rows.schema.fields, T.StructField("bytes", T.BinaryType())])
                            ).withColumnRenamed("id", id_col)

@@ -70,7 +70,7 @@ def run_exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _token_digests(batches):
-    """Digest of every row's token ids, written in decimal and joined by commas."""
+    """Digests of every row's decoded bytes and of its token ids, written in decimal and joined by commas."""
     import hashlib
 
     import numpy as np
@@ -86,16 +86,24 @@ def _token_digests(batches):
         for a, b in zip(starts, ends):
             chars = digits[ids[a:b]].ravel()
             found.append(hashlib.sha256(chars[chars != 0][:-1].tobytes()).hexdigest())
+        decoded = [hashlib.sha256(b.as_buffer()).hexdigest() for b in batch.column("bytes")]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(ends - starts, pa.int64()), pa.array(found, pa.string()),
-             batch.column("decoded_sha256")], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+            [batch.column("id"), pa.array(ends - starts, pa.int64()), pa.array(found, pa.string()),
+             pa.array(decoded, pa.string())], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
 
 def token_digests(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """Encode and decode all texts; return the number of tokens and digests of both results."""
-    decoded = bpe.decode(bpe.encode(docs, ranks), ranks)
-    return decoded.select("doc_id", "tokens", F.sha2("bytes", 256).alias("decoded_sha256")).mapInArrow(
-        _token_digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    """Encode and decode all texts; return the number of tokens and digests of both results.
+
+    One pass does all three steps, so that a task needs one Python process with one vocabulary.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+
+    def run(batches):
+        encoding = bpe.shared_encoding(shared)
+        return _token_digests(bpe.decode_batches(bpe.encode_batches(batches, encoding), encoding))
+
+    return bpe.text_rows(docs).mapInArrow(run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def run_token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:

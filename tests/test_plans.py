@@ -8,11 +8,11 @@ import inspect
 
 import pytest
 
-from shelfrank.plans import als, content, events, factors, feeds, itemcf, shelves, statistics, users
+from shelfrank.plans import als, content, events, factors, feeds, itemcf, shelves, statistics, users, visitors
 
 SLOW = {"run_tune_als"}
 JOBS = [(module.__name__.rsplit(".", 1)[-1], name, fn)
-        for module in (als, content, events, factors, feeds, itemcf, shelves, statistics, users)
+        for module in (als, content, events, factors, feeds, itemcf, shelves, statistics, users, visitors)
         for name, fn in inspect.getmembers(module, inspect.isfunction)
         if name.startswith("run_") and fn.__module__ == module.__name__ and name not in SLOW]
 BOUNDED = {"TakeOrderedAndProject", "GlobalLimit", "CollectLimit"}

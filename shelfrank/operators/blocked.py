@@ -3,11 +3,12 @@
 Two shapes of pairwise work recur in recommendation jobs:
 
 * ``dense_top_k`` scores every left vector against every right vector
-  (dot product or cosine) and keeps the best ``k`` per left id;
+  (dot product or cosine) and keeps the best ``k`` per left id, and
+  ``longest_first_top_k`` skips right vectors too short to get there;
 * ``sparse_pair_sums`` and ``sparse_top_k`` combine entities that share a key
   (products rated by one user, products carrying one tag).
 
-Both split the ids into hash blocks and give each Spark task one pair of
+All split the ids into blocks and give each Spark task one pair of
 blocks.  The task multiplies (NumPy) or merges (pandas) its two blocks in
 memory and emits only what can survive: the per-row top-k for ranking
 queries, or partial sums per pair for aggregates.  Block counts come from
@@ -25,7 +26,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.ranking import score_key, top_k_per_group
+from ..functions.ranking import global_positions, score_key, top_k_per_group
+from ..functions.vectors import norm
 
 # Rows per dense block: a 2048 x 2048 score block is 32 MB of doubles.
 DENSE_BLOCK_ROWS = 2048
@@ -79,6 +81,40 @@ def dense_top_k(left: DataFrame, right: DataFrame, left_id: str, right_id: str,
                                out_left or left_id, out_right or right_id, score_col)
 
 
+def longest_first_top_k(left: DataFrame, right: DataFrame, left_id: str, right_id: str, k: int,
+                        vec_col: str = "features", score_col: str = "score",
+                        block_rows: int = DENSE_BLOCK_ROWS) -> DataFrame:
+    """``dense_top_k`` of positive dot products without scoring every block.
+
+    The right vectors are ordered by length and cut into blocks, the longest first.  Every left
+    vector meets the first block, whose k-th best score is a bound: a dot product never exceeds the
+    product of both lengths, so the left vector goes on only to blocks long enough to beat it.
+    """
+    placed = global_positions(right.select(F.col(right_id).alias("id"), F.col(vec_col).alias("v"), norm(vec_col).alias("len")),
+                              [F.col("len").desc(), F.col("id").asc()], "at", start=0)
+    placed = placed.withColumn("g", F.floor(F.col("at") / block_rows).cast("int"))
+    # Four bands per doubling of the position, so their number grows with the logarithm of the table's size.
+    band = F.floor(F.log2(F.greatest(F.col("at") / block_rows, F.lit(0.5))) * 4)
+    bands = placed.groupBy(band).agg(F.max("len").alias("len"), F.max("g").alias("g")).collect()
+    bl = max(1, math.ceil(left.count() / block_rows))
+    lhs = left.select(F.lit(0).alias("g"), F.col(left_id).alias("id"), F.col(vec_col).alias("v"))
+    first = grouped_dense_top_k(lhs, placed.filter("g = 0"), k, bl, 1, threshold=0.0)
+    if max((b.g for b in bands), default=0) == 0:
+        return first.select(F.col("a").alias(left_id), "rank", F.col("b").alias(right_id), F.col("score").alias(score_col))
+    first = first.checkpoint()      # read for the bounds and again for the result
+    bound = first.filter(F.col("rank") == k).select(F.col("a").alias("id"), F.col("score").alias("bound"))
+    best = F.col("len") * F.lit(1 + 1e-12)
+    last = F.greatest(F.lit(0), *[F.when((best * b.len > 0) & (best * b.len >= F.col("bound") - TIE_SLACK), b.g)
+                                  for b in bands])
+    further = (lhs.drop("g").withColumn("len", norm("v")).join(bound, "id", "left").fillna(0.0, ["bound"])
+               .withColumn("last", last).filter("last > 0")
+               .select(F.explode(F.sequence(F.lit(1), F.col("last"))).alias("g"), "id", "v"))
+    rest = grouped_dense_top_k(further, placed.filter("g > 0"), k, bl, 1, threshold=0.0)
+    ranked = top_k_per_group(first.union(rest).drop("rank"), ["a"], [score_key("score").desc(), F.col("b").asc()], k)
+    return ranked.select(F.col("a").alias(left_id), F.col("rank").cast("int"),
+                         F.col("b").alias(right_id), F.col("score").alias(score_col))
+
+
 def grouped_dense_top_k(lhs: DataFrame, rhs: DataFrame, k: int, bl: int, br: int,
                         threshold: float | None = None, cosine: bool = False,
                         exclude_self: bool = False, out_left: str = "a", out_right: str = "b",

@@ -3,7 +3,7 @@
 A vector is usable when it is non-null, has the model's length and holds no
 null or NaN element.  Cosine similarity additionally needs a non-zero norm.
 All-pairs work (every user against every product, every product against
-every other) runs blocked, see ``blocked.dense_top_k``.
+every other) runs blocked, see ``blocked.dense_top_k`` and ``blocked.longest_first_top_k``.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.vectors import as_doubles, dot, is_usable, norm
 from ..session import shared_dir
-from .blocked import dense_top_k
+from .blocked import dense_top_k, longest_first_top_k
 from .ratings import latest_rating_per_pair
 
 FACTOR_DIMS = 8
@@ -46,11 +46,13 @@ def predict_scores(pairs: DataFrame, user_factors: DataFrame, product_factors: D
 
 def recommend_for_users(user_factors: DataFrame, product_factors: DataFrame,
                         k: int = USER_LIST_LENGTH, dims: int = FACTOR_DIMS) -> DataFrame:
-    """Per user the ``k`` products with the highest positive dot product (rated ones included)."""
+    """Per user the ``k`` products with the highest positive dot product (rated ones included).
+
+    A user meets only products whose vectors are long enough to enter the list.
+    """
     users = usable_vectors(user_factors, "user_id", dims)
     items = usable_vectors(product_factors, "product_id", dims)
-    return dense_top_k(users, items, "user_id", "product_id", k, threshold=0.0,
-                       score_col="score")
+    return longest_first_top_k(users, items, "user_id", "product_id", k)
 
 
 def finite_vectors(factors: DataFrame) -> DataFrame:

@@ -73,3 +73,29 @@ def test_top_k_with_hot_key(spark, block_rows, gain):
     ranks = got.sort_values(["product_id", "rank"])
     assert (ranks.groupby("product_id")["rank"].apply(list)
             .map(lambda r: r == list(range(1, len(r) + 1))).all())
+
+
+@pytest.mark.parametrize("block_rows", [16, 10**6])
+def test_longest_first_search_skips_blocks_and_keeps_the_lists(spark, monkeypatch, block_rows):
+    """Made-up vectors of very different lengths, ties included; the last users have a zero vector and few positive scores."""
+    rng = np.random.default_rng(5)
+    right = rng.normal(size=(400, 4)) * np.exp(rng.normal(size=(400, 1)))
+    right[50:60] = right[40]
+    left = np.vstack([rng.normal(size=(40, 4)), np.zeros((1, 4)), -right.sum(0, keepdims=True)])
+    frame = lambda v, name: spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(v)], f"{name} long, features array<double>")
+    sent, score = [], blocked.grouped_dense_top_k
+    monkeypatch.setattr(blocked, "grouped_dense_top_k", lambda lhs, *a, **k: sent.append(lhs.count()) or score(lhs, *a, **k))
+    got = blocked.longest_first_top_k(frame(left, "u"), frame(right, "p"), "u", "p", 5, block_rows=block_rows)
+    scores = np.round(left @ right.T, 9)
+    want = {(u, n + 1, int(p)) for u in range(len(left))
+            for n, p in enumerate(np.lexsort((np.arange(len(right)), -scores[u]))[:5]) if scores[u, p] > 0}
+    assert {(r.u, r["rank"], r.p) for r in got.collect()} == want
+    if block_rows == 16:
+        assert sum(sent) < len(left) * len(right) / block_rows / 2
+
+
+def test_longest_first_search_without_rows(spark):
+    none = spark.createDataFrame([], "u long, features array<double>")
+    some = spark.createDataFrame([(1, [1.0])], "p long, features array<double>")
+    assert blocked.longest_first_top_k(none, some, "u", "p", 5).isEmpty()
+    assert blocked.longest_first_top_k(some, none, "p", "u", 5).isEmpty()

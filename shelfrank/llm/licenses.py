@@ -147,7 +147,8 @@ def find_licenses(docs: DataFrame, model: LicenseModel, id_col: str = "doc_id",
     own = [F.col(id_col).alias("id"), text_key(text_col).alias("text_key")]
     # Splitting off lines without a key word first changes nothing but the time that it takes.
     lines = _lines(docs, text_col, *own).filter(
-        F.arrays_overlap(_words(F.col("line")), F.array(*map(F.lit, model.keys)).cast("array<string>")))
+        F.arrays_overlap(_words(F.col("line")), F.array(*map(F.lit, model.keys)).cast("array<string>"))
+    ).dropDuplicates(["id", "text_key", "paragraph"])     # copies of a row must not add up
     grams = lines.select("id", "text_key", "paragraph", F.explode(_grams(F.col("line"))).alias("gram"))
     named = model.score(grams, ["id", "text_key", "paragraph"]).filter(F.col("probability") >= model.sure)
     telling = F.array_intersect(_grams(F.col("notice")), F.array(*[F.lit(g) for g, _ in model.weights]))

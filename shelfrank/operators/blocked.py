@@ -4,14 +4,14 @@ Two shapes of pairwise work recur in recommendation jobs:
 
 * ``dense_top_k`` scores every left vector against every right vector
   (dot product or cosine) and keeps the best ``k`` per left id, and
-  ``longest_first_top_k`` skips right vectors too short to get there;
+  ``longest_first_top_k`` does so for positive dot products;
 * ``sparse_pair_sums`` and ``sparse_top_k`` combine entities that share a key
   (products rated by one user, products carrying one tag).
 
-All split the ids into blocks and give each Spark task one pair of
-blocks.  The task multiplies (NumPy) or merges (pandas) its two blocks in
-memory and emits only what can survive: the per-row top-k for ranking
-queries, or partial sums per pair for aggregates.  Block counts come from
+The first give each Spark task one block of left vectors, past which the right
+ones stream; the others give it one pair of blocks.  The task multiplies (NumPy)
+or merges (pandas) in memory and emits only what can survive: the per-row top-k
+for ranking queries, or partial sums per pair for aggregates.  Block counts come from
 the data's size, so a task's work stays bounded when the input grows, and a
 key held by many entities (a heavy user, a common tag) is spread over many
 tasks instead of one.
@@ -26,19 +26,21 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.ranking import global_positions, score_key, top_k_per_group
+from ..functions.ranking import score_key, top_k_per_group
 from ..functions.vectors import norm
+from .bestlists import TIE_SLACK, BestLists, list_width
 
 # Rows per dense block: a 2048 x 2048 score block is 32 MB of doubles.
 DENSE_BLOCK_ROWS = 2048
+# Entries of all lists that a task of the vector search holds, 16 bytes each.
+LIST_CELLS = 24_000_000
+# Left vectors below which another task of the vector search isn't worth its start.
+MIN_BLOCK_ROWS = 256
 # Key-sharing row combinations a sparse task may build in memory.
 SPARSE_TASK_PAIRS = 4_000_000
 # A key goes into the dense product when its pair count times this gain
 # exceeds the block's size (a sparse pair costs about that many dense cells).
 DENSE_KEY_GAIN = 50
-# Keep candidates within this much of a block's k-th score so that rounding
-# to 9 decimals in the final ranking can never miss a tied candidate.
-TIE_SLACK = 2e-9
 
 
 def _block(col: str, n: int):
@@ -62,99 +64,74 @@ def _block_top_k(ids_l: np.ndarray, scores: np.ndarray, ids_r: np.ndarray, k: in
 
 
 def dense_top_k(left: DataFrame, right: DataFrame, left_id: str, right_id: str,
-                k: int, threshold: float | None = None, cosine: bool = False,
+                k: int, threshold: float = -math.inf, cosine: bool = False,
                 exclude_self: bool = False, vec_col: str = "features",
                 out_left: str | None = None, out_right: str | None = None,
-                score_col: str = "score", block_rows: int = DENSE_BLOCK_ROWS) -> DataFrame:
+                score_col: str = "score") -> DataFrame:
     """Per left id, the ``k`` right ids with the highest score strictly above ``threshold``.
 
-    score = dot product, or cosine when ``cosine`` (vectors are normalised
-    once per block; zero vectors must be removed beforehand).  Ranking is by
-    score rounded to 9 decimals descending, then right id ascending;
-    ``rank`` runs 1..k.
+    score = dot product, or cosine when ``cosine`` (zero vectors must be removed
+    beforehand).  Ranking is by score rounded to 9 decimals descending, then
+    right id ascending; ``rank`` runs 1..k.
     """
-    lhs = left.select(F.lit(0).alias("g"), F.col(left_id).alias("id"), F.col(vec_col).alias("v"))
+    lhs = left.select(F.array(F.lit(0)).alias("g"), F.col(left_id).alias("id"), F.col(vec_col).alias("v"))
     rhs = right.select(F.lit(0).alias("g"), F.col(right_id).alias("id"), F.col(vec_col).alias("v"))
-    bl = max(1, math.ceil(left.count() / block_rows))
-    br = max(1, math.ceil(right.count() / block_rows))
-    return grouped_dense_top_k(lhs, rhs, k, bl, br, threshold, cosine, exclude_self,
+    return grouped_dense_top_k(lhs, rhs, k, threshold, cosine, exclude_self,
                                out_left or left_id, out_right or right_id, score_col)
 
 
 def longest_first_top_k(left: DataFrame, right: DataFrame, left_id: str, right_id: str, k: int,
                         vec_col: str = "features", score_col: str = "score",
-                        block_rows: int = DENSE_BLOCK_ROWS) -> DataFrame:
-    """``dense_top_k`` of positive dot products without scoring every block.
+                        block_rows: int | None = None) -> DataFrame:
+    """``dense_top_k`` of positive dot products, which skips right vectors too short to get into a list.
 
-    The right vectors are ordered by length and cut into blocks, the longest first.  Every left
-    vector meets the first block, whose k-th best score is a bound: a dot product never exceeds the
-    product of both lengths, so the left vector goes on only to blocks long enough to beat it.
+    ``block_rows`` bounds the left vectors of a task.
     """
-    placed = global_positions(right.select(F.col(right_id).alias("id"), F.col(vec_col).alias("v"), norm(vec_col).alias("len")),
-                              [F.col("len").desc(), F.col("id").asc()], "at", start=0)
-    placed = placed.withColumn("g", F.floor(F.col("at") / block_rows).cast("int"))
-    # Four bands per doubling of the position, so their number grows with the logarithm of the table's size.
-    band = F.floor(F.log2(F.greatest(F.col("at") / block_rows, F.lit(0.5))) * 4)
-    bands = placed.groupBy(band).agg(F.max("len").alias("len"), F.max("g").alias("g")).collect()
-    bl = max(1, math.ceil(left.count() / block_rows))
-    lhs = left.select(F.lit(0).alias("g"), F.col(left_id).alias("id"), F.col(vec_col).alias("v"))
-    first = grouped_dense_top_k(lhs, placed.filter("g = 0"), k, bl, 1, threshold=0.0)
-    if max((b.g for b in bands), default=0) == 0:
-        return first.select(F.col("a").alias(left_id), "rank", F.col("b").alias(right_id), F.col("score").alias(score_col))
-    first = first.checkpoint()      # read for the bounds and again for the result
-    bound = first.filter(F.col("rank") == k).select(F.col("a").alias("id"), F.col("score").alias("bound"))
-    best = F.col("len") * F.lit(1 + 1e-12)
-    last = F.greatest(F.lit(0), *[F.when((best * b.len > 0) & (best * b.len >= F.col("bound") - TIE_SLACK), b.g)
-                                  for b in bands])
-    further = (lhs.drop("g").withColumn("len", norm("v")).join(bound, "id", "left").fillna(0.0, ["bound"])
-               .withColumn("last", last).filter("last > 0")
-               .select(F.explode(F.sequence(F.lit(1), F.col("last"))).alias("g"), "id", "v"))
-    rest = grouped_dense_top_k(further, placed.filter("g > 0"), k, bl, 1, threshold=0.0)
-    ranked = top_k_per_group(first.union(rest).drop("rank"), ["a"], [score_key("score").desc(), F.col("b").asc()], k)
-    return ranked.select(F.col("a").alias(left_id), F.col("rank").cast("int"),
-                         F.col("b").alias(right_id), F.col("score").alias(score_col))
+    lhs = left.select(F.array(F.lit(0)).alias("g"), F.col(left_id).alias("id"), F.col(vec_col).alias("v"))
+    rhs = right.select(F.lit(0).alias("g"), F.col(right_id).alias("id"), F.col(vec_col).alias("v"))
+    return grouped_dense_top_k(lhs, rhs, k, 0.0, out_left=left_id, out_right=right_id, score_col=score_col,
+                               block_rows=block_rows)
 
 
-def grouped_dense_top_k(lhs: DataFrame, rhs: DataFrame, k: int, bl: int, br: int,
-                        threshold: float | None = None, cosine: bool = False,
-                        exclude_self: bool = False, out_left: str = "a", out_right: str = "b",
-                        score_col: str = "score") -> DataFrame:
-    """``dense_top_k`` restricted to pairs whose rows share the group ``g``.
+def grouped_dense_top_k(lhs: DataFrame, rhs: DataFrame, k: int, threshold: float = -math.inf,
+                        cosine: bool = False, exclude_self: bool = False, out_left: str = "a",
+                        out_right: str = "b", score_col: str = "score",
+                        block_rows: int | None = None) -> DataFrame:
+    """``dense_top_k`` restricted to right rows (g, id, v) whose group is in the array ``g`` of the left row (g, id, v).
 
-    lhs and rhs have columns (g, id, v).  Inside a group the rows are split
-    into ``bl`` x ``br`` hash blocks; each task scores one block pair.
+    Each task holds one block of left vectors with their best ``k`` so far, and the right
+    vectors stream past it, the longest of a group first.  So a left vector travels once, a right one once
+    per block, and only final lists leave a task.
     """
-    lhs = (lhs.select("g", "id", F.col("v").cast("array<double>").alias("v"))
-              .withColumn("bl", _block("id", bl))
-              .withColumn("br", F.explode(F.sequence(F.lit(0), F.lit(br - 1)))))
-    rhs = (rhs.select("g", "id", F.col("v").cast("array<double>").alias("v"))
-              .withColumn("br", _block("id", br))
-              .withColumn("bl", F.explode(F.sequence(F.lit(0), F.lit(bl - 1)))))
-
-    def score_blocks(lp: pd.DataFrame, rp: pd.DataFrame) -> pd.DataFrame:
-        if lp.empty or rp.empty:
-            return pd.DataFrame({"a": pd.Series([], dtype="int64"),
-                                 "b": pd.Series([], dtype="int64"),
-                                 "s": pd.Series([], dtype="float64")})
-        lv = np.vstack(lp["v"].to_numpy()).astype(np.float64)
-        rv = np.vstack(rp["v"].to_numpy()).astype(np.float64)
-        if cosine:
-            lv = lv / np.linalg.norm(lv, axis=1, keepdims=True)
-            rv = rv / np.linalg.norm(rv, axis=1, keepdims=True)
-        scores = lv @ rv.T
-        lid = lp["id"].to_numpy(np.int64)
-        rid = rp["id"].to_numpy(np.int64)
-        eligible = np.ones(scores.shape, dtype=bool) if threshold is None else scores > threshold
-        if exclude_self:
-            eligible &= lid[:, None] != rid[None, :]
-        ii, jj = _block_top_k(lid, scores, rid, k, eligible)
-        return pd.DataFrame({"a": lid[ii], "b": rid[jj], "s": scores[ii, jj]})
-
-    candidates = (lhs.groupBy("g", "bl", "br").cogroup(rhs.groupBy("g", "bl", "br"))
-                     .applyInPandas(score_blocks, "a long, b long, s double"))
-    ranked = top_k_per_group(candidates, ["a"], [score_key("s").desc(), F.col("b").asc()], k)
-    return ranked.select(F.col("a").alias(out_left), F.col("rank").cast("int"),
-                         F.col("b").alias(out_right), F.col("s").alias(score_col))
+    n, cores = lhs.count(), _parallelism(lhs)
+    most = block_rows or max(1, LIST_CELLS // list_width(k))
+    blocks = max(math.ceil(n / most), min(cores, math.ceil(n / MIN_BLOCK_ROWS)), 1)
+    if blocks > cores and not block_rows:
+        blocks = math.ceil(blocks / cores) * cores
+    vectors = F.col("v").cast("array<double>").alias("v")
+    size = F.lit(1.0) if cosine else norm(F.col("v").cast("array<double>"))
+    own = lhs.select(_block("id", blocks).alias("block"), F.lit(None).cast("int").alias("g"), "id", vectors,
+                     F.col("g").cast("array<int>").alias("groups"), F.lit(0.0).alias("len"))
+    others = rhs.select(F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), F.col("g").cast("int"), "id",
+                        vectors, F.lit(None).cast("array<int>").alias("groups"), size.alias("len"))
+    dealt = (own.unionByName(others).repartitionById(blocks, "block")
+                .sortWithinPartitions(F.col("g").asc_nulls_first(), F.col("len").desc(), F.col("id").asc())
+                .select("g", "id", "v", "groups"))
+
+    def search(batches):
+        held, lists = [], None
+        for batch in batches:
+            n_own = batch.column("g").null_count
+            if n_own:
+                held.append(batch.slice(0, n_own))
+            if n_own < batch.num_rows and held:
+                lists = lists or BestLists(held, k, threshold, cosine, exclude_self)
+                lists.meet(batch.slice(n_own))
+        if lists:
+            yield from lists.batches()
+
+    found = dealt.mapInArrow(search, "a long, rank int, b long, s double")
+    return found.select(F.col("a").alias(out_left), "rank", F.col("b").alias(out_right), F.col("s").alias(score_col))
 
 
 def _block_pairs(rows: DataFrame, entity: str, key: str, weight: str, blocks: int) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.vectors import as_doubles, dot, is_usable, norm
 from ..session import shared_dir
-from .blocked import dense_top_k, longest_first_top_k
+from .blocked import dense_top_k, grouped_dense_top_k, longest_first_top_k
 from .ratings import latest_rating_per_pair
 
 FACTOR_DIMS = 8
@@ -48,7 +48,7 @@ def recommend_for_users(user_factors: DataFrame, product_factors: DataFrame,
                         k: int = USER_LIST_LENGTH, dims: int = FACTOR_DIMS) -> DataFrame:
     """Per user the ``k`` products with the highest positive dot product (rated ones included).
 
-    A user meets only products whose vectors are long enough to enter the list.
+    A user is scored only against products whose vectors are long enough to enter the list.
     """
     users = usable_vectors(user_factors, "user_id", dims)
     items = usable_vectors(product_factors, "product_id", dims)
@@ -138,13 +138,9 @@ def approx_similar_products(product_factors: DataFrame, threshold: float = SIMIL
     product stays constant as the catalogue grows instead of growing with it.
     Similarities of returned rows are exact; only recall is approximate.
     """
-    import math
-
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
-    from .blocked import DENSE_BLOCK_ROWS, grouped_dense_top_k
-
     shared_dir(product_factors.sparkSession)
     items = usable_vectors(product_factors, "product_id", dims, nonzero=True)
     unit = items.select("product_id", F.transform(
@@ -166,22 +162,13 @@ def approx_similar_products(product_factors: DataFrame, threshold: float = SIMIL
 
     def probes(batches):
         for pdf in batches:
-            vecs = np.vstack(pdf["features"].to_numpy())
+            vecs = np.vstack(pdf["v"].to_numpy())
             order = np.argsort(-(vecs @ centres.T), axis=1)
             cum = np.cumsum(size_vec[order], axis=1)
             depth = np.minimum((cum < budget).sum(axis=1) + 1, len(centres))
-            rows = [(pid, int(c)) for pid, o, d in zip(pdf["product_id"], order, depth) for c in o[:d]]
-            yield pd.DataFrame(rows, columns=["product_id", "g"]).astype({"product_id": "int64",
-                                                                          "g": "int32"})
-
-    probing = homes.select("product_id", "features").mapInPandas(probes, "product_id long, g int")
-    lhs = probing.join(homes.select("product_id", "features"), "product_id").select(
-        "g", F.col("product_id").alias("id"), F.col("features").alias("v"))
-    rhs = homes.select(F.col("home").alias("g"), F.col("product_id").alias("id"),
-                       F.col("features").alias("v"))
-    largest = max(size_vec.max(), 1)
-    bl = max(1, math.ceil(min(n, budget * 2) / DENSE_BLOCK_ROWS))
-    br = max(1, math.ceil(largest / DENSE_BLOCK_ROWS))
-    return grouped_dense_top_k(lhs, rhs, k, bl, br, threshold, cosine=False, exclude_self=True,
-                               out_left="product_id", out_right="neighbor_id",
-                               score_col="similarity")
+            yield pdf.assign(g=[o[:d].astype(np.int32) for o, d in zip(order, depth)])
+
+    rhs = homes.select(F.col("home").alias("g"), F.col("product_id").alias("id"), F.col("features").alias("v"))
+    lhs = rhs.drop("g").mapInPandas(probes, "id long, v array<double>, g array<int>")
+    return grouped_dense_top_k(lhs, rhs, k, threshold, exclude_self=True, out_left="product_id",
+                               out_right="neighbor_id", score_col="similarity")

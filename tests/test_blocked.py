@@ -99,3 +99,29 @@ def test_longest_first_search_without_rows(spark):
     some = spark.createDataFrame([(1, [1.0])], "p long, features array<double>")
     assert blocked.longest_first_top_k(none, some, "u", "p", 5).isEmpty()
     assert blocked.longest_first_top_k(some, none, "p", "u", 5).isEmpty()
+
+
+def test_vector_search_sends_each_vector_once_per_task(spark, monkeypatch):
+    """Made-up vectors, more than one block of scores on each side."""
+    rng = np.random.default_rng(8)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rng.normal(size=(5000, 3)))],
+                                  "p long, features array<double>")
+    dealt, deal = [], type(table).repartitionById
+    monkeypatch.setattr(type(table), "repartitionById", lambda df, *a: dealt.append(df.count()) or deal(df, *a))
+    blocked.dense_top_k(table, table, "p", "p", 3, cosine=True, exclude_self=True, out_right="q")
+    assert len(dealt) == 1 and dealt[0] <= 5000 * (1 + spark.sparkContext.defaultParallelism)
+
+
+@pytest.mark.parametrize("k", [3, 40])
+def test_equal_vectors_keep_the_smallest_ids(spark, k):
+    """Made-up vectors: 3,000 equal ones among others, far more than a list holds."""
+    rng = np.random.default_rng(2)
+    vectors = np.vstack([np.tile([1.0, 2.0], (3000, 1)), rng.normal(size=(500, 2))])[rng.permutation(3500)]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "p long, features array<double>")
+    got = blocked.dense_top_k(table, table, "p", "p", k, 0.4, cosine=True, exclude_self=True, out_right="q").toPandas()
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    for p in range(0, 3500, 97):
+        scores = np.round(unit @ unit[p], 9)
+        scores[p] = -1
+        want = [q for q in np.lexsort((np.arange(3500), -scores))[:k] if scores[q] > 0.4]
+        assert got[got["p"] == p].sort_values("rank")["q"].tolist() == want

@@ -52,3 +52,10 @@ def test_split_is_by_pair_and_repeatable(spark, sf01):
     share = a.select("user_id", "product_id", "side").distinct().agg(
         F.avg((F.col("side") == "test").cast("double"))).first()[0]
     assert abs(share - 0.2) < 0.02
+
+
+def test_training_frees_shuffled_factors_in_every_iteration(spark, monkeypatch):
+    intervals, fit = [], als.ALS.fit
+    monkeypatch.setattr(als.ALS, "fit", lambda self, *a: intervals.append(self.getCheckpointInterval()) or fit(self, *a))
+    als.train_als(planted(spark), rank=2, iterations=2)
+    assert intervals == [1]

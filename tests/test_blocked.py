@@ -125,3 +125,12 @@ def test_equal_vectors_keep_the_smallest_ids(spark, k):
         scores[p] = -1
         want = [q for q in np.lexsort((np.arange(3500), -scores))[:k] if scores[q] > 0.4]
         assert got[got["p"] == p].sort_values("rank")["q"].tolist() == want
+
+
+def test_top_k_copies_rows_few_times(spark, monkeypatch):
+    """However small the parts that are scored at once, rows travel in large blocks."""
+    sent, apply = [], pyspark.sql.GroupedData.applyInPandas
+    monkeypatch.setattr(pyspark.sql.GroupedData, "applyInPandas", lambda g, *a: sent.append(g._df.count()) or apply(g, *a))
+    rows = spark.createDataFrame(_hot_rows(), "product_id long, user_id long, w double")
+    blocked.sparse_top_k(rows, "product_id", "user_id", "w", 5, entity_block_rows=1)
+    assert sent[0] <= rows.count() * 2 * (spark.sparkContext.defaultParallelism ** 0.5 + 1)

@@ -181,7 +181,8 @@ def sparse_pair_sums(rows: DataFrame, entity: str, key: str, weight: str,
             m = m.assign(e_a=np.where(swap, m["e_b"], m["e_a"]), e_b=np.where(swap, m["e_a"], m["e_b"]))
         else:
             m = m[m["e_a"] < m["e_b"]]
-        out = m.groupby(["e_a", "e_b"], sort=False).agg(wsum=("p", "sum"), keys=("p", "size")).reset_index()
+        # sorted rows take less room in the shuffle
+        out = m.groupby(["e_a", "e_b"]).agg(wsum=("p", "sum"), keys=("p", "size")).reset_index()
         carried = pdf.drop_duplicates("e").set_index("e")["c"]
         return pd.DataFrame({"a": out["e_a"], "b": out["e_b"], "wsum": out["wsum"], "keys": out["keys"].astype("int64"),
                              "ca": carried.reindex(out["e_a"]).to_numpy(), "cb": carried.reindex(out["e_b"]).to_numpy()})

@@ -85,3 +85,19 @@ def test_tasks_follow_the_number_of_pairs(spark, monkeypatch):
     (tasks, *keys), twice = dealt[0]
     assert tasks >= 43 and keys == ["a", "b"] and twice == 0
     assert got.count() == 12 * 11 and got.filter("keys = 300").count() == 12 * 11
+
+
+@pytest.mark.parametrize("task_pairs", [500, 10**6])
+def test_only_short_lists_are_shuffled_for_the_ranking(spark, compare, monkeypatch, task_pairs):
+    """Made-up ratings: everybody rates product 1 and nine others, so there are far more pairs than places in lists."""
+    rows = spark.range(200).selectExpr("id as user_id", "explode(concat(array(1L), transform(sequence(1, 9), "
+                                       "i -> 2 + pmod(xxhash64(id, i), 97)))) as product_id", "1.0D as score", "1L as epoch_seconds")
+    ranked, rank = [], blocked.top_k_per_group
+    monkeypatch.setattr(blocked, "top_k_per_group", lambda df, *a: ranked.append(df) or rank(df, *a))
+    monkeypatch.setattr(itemcf, "top_k_per_group", lambda df, *a: ranked.append(df) or rank(df, *a))
+    monkeypatch.setattr(blocked.sparse_pair_top_k, "__defaults__", (*blocked.sparse_pair_top_k.__defaults__[:-1], task_pairs))
+    got = itemcf.itemcf_neighbors(rows, k=3)
+    sims = itemcf.itemcf_similarity(itemcf.item_cooccurrence(rows))
+    compare(got, itemcf.top_neighbors(sims, 3).toPandas())
+    lists = ranked[0].groupBy("a").count().toPandas().set_index("a")["count"]
+    assert sims.count() > 5 * 98 * 3 and lists.drop(1).max() <= 3 * (1 if task_pairs > 500 else 8)

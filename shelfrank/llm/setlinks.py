@@ -93,7 +93,7 @@ def similar_components(buckets: DataFrame, sizes: DataFrame, with_contents: Call
     """
     def compared(placed: DataFrame) -> DataFrame:
         """Links within each place; in its order by node the centre comes first."""
-        return stored(with_contents(placed).repartition("place").dropDuplicates(["place", "node"])
+        return stored(placed.join(contents, "node").repartition("place").dropDuplicates(["place", "node"])
                       .sortWithinPartitions("place", "node")
                       .mapInArrow(_links_task(read_sets, percent), "a long, b long"), "links")
 
@@ -114,6 +114,8 @@ def similar_components(buckets: DataFrame, sizes: DataFrame, with_contents: Call
 
     with_centres = dealt.select("centre", "node", "block").union(
         gatherings.select("centre", F.col("centre").alias("node"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
+    # Only nodes with a partner need their contents, which are looked up once for both comparisons.
+    contents = stored(with_contents(with_centres.select("node").distinct()), "contents")
     links = compared(with_centres.select(F.xxhash64("centre", "block").alias("place"), "node",
                                          F.col("node").alias("root")))
     roots = connected_components(links)

@@ -9,7 +9,7 @@ import re
 import numpy as np
 import pytest
 
-from shelfrank.llm import jaccardjoin, neardup, periodicity, setlinks, spelling
+from shelfrank.llm import jaccardjoin, neardup, periodicity, setlinks, shinglesets, spelling
 
 SCHEMA = "doc_id long, text string, node string, word string, key string, n long, runs string, place long"
 
@@ -82,6 +82,16 @@ def test_groups_dealt_to_many_tasks_lose_no_link(spark, drifting_texts, monkeypa
         assert list(map(got.get, range(len(got)))) == components(shingle_sets(drifting_texts, width), percent)
 
 
+def test_texts_are_looked_up_once(spark, drifting_texts, monkeypatch):
+    """Also if groups dealt to many tasks are compared a second time."""
+    asked, find = [], shinglesets.similar_components
+    monkeypatch.setattr(setlinks, "BLOCK_NODES", 4)
+    monkeypatch.setattr(shinglesets, "similar_components", lambda buckets, sizes, texts, *rest: find(
+        buckets, sizes, lambda rows: asked.append(rows.columns) or texts(rows), *rest))
+    assert jaccardjoin.jaccard_components(table(spark, drifting_texts)).count() == len(drifting_texts) + 1
+    assert asked == [["node"]]
+
+
 def test_links_of_a_group_form_a_forest():
     rng = np.random.default_rng(5)
     for _ in range(40):

@@ -10,8 +10,8 @@ from ..functions.ranking import SCORE_DECIMALS
 # Keep candidates within this much of a k-th score so that rounding
 # to 9 decimals in the final ranking can never miss a tied candidate.
 TIE_SLACK = 2e-9
-# Vectors of both sides scored at once: the scores fit a core's cache.
-TILE = (256, 2048)
+# Vectors of the streaming side, and scores, that are taken at once: the scores fit a core's cache.
+TILE_ROWS, TILE_SCORES = 2048, 1 << 19
 
 
 def list_width(k: int) -> int:
@@ -19,7 +19,7 @@ def list_width(k: int) -> int:
     return k + max(16, k // 2)
 
 
-def _vectors(column: pa.Array) -> np.ndarray:
+def vector_rows(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
@@ -110,7 +110,7 @@ class VectorLists(BestLists):
         table = pa.Table.from_batches(held).combine_chunks()
         super().__init__(table["id"].to_numpy(), k, threshold, exclude_self)
         self.cosine = cosine
-        self.vectors = self._scaled(_vectors(table["v"].combine_chunks()))
+        self.vectors = self._scaled(vector_rows(table["v"].combine_chunks()))
         self.single = self.vectors.astype(np.float32)
         self.lengths = np.linalg.norm(self.vectors, axis=1)
         groups = table["groups"].combine_chunks()
@@ -124,26 +124,37 @@ class VectorLists(BestLists):
         return vectors / np.linalg.norm(vectors, axis=1, keepdims=True) if self.cosine else vectors
 
     def meet(self, batch: pa.RecordBatch) -> None:
-        """Score rows (g, id, v), ordered by g, against the held vectors of their group."""
-        groups, ids = batch.column("g").to_numpy(), batch.column("id").to_numpy()
-        vectors = self._scaled(_vectors(batch.column("v")))
-        cuts = [0, *(np.flatnonzero(np.diff(groups)) + 1).tolist(), len(groups)]
+        """Score rows (g, id, v, cell), ordered by g and cell, against the held vectors of their group."""
+        groups, ids, cells = (batch.column(c).to_numpy() for c in ("g", "id", "cell"))
+        vectors = self._scaled(vector_rows(batch.column("v")))
+        cuts = [0, *(np.flatnonzero((np.diff(groups) != 0) | (np.diff(cells) != 0)) + 1).tolist(), len(groups)]
         for begin, end in zip(cuts, cuts[1:]):
             members = self.members.get(int(groups[begin]))
-            for at in range(begin, end if members is not None else begin, TILE[1]):
-                some = slice(at, min(at + TILE[1], end))
+            for at in range(begin, end if members is not None else begin, TILE_ROWS):
+                some = slice(at, min(at + TILE_ROWS, end))
                 self._meet(members, ids[some], vectors[some])
 
     def _meet(self, members: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> None:
-        reach = self.lengths[members] * np.linalg.norm(vectors, axis=1).max() * (1 + 1e-12)
-        low = self.low(members)
-        open_ = ~(reach < low)      # no score exceeds the product of both lengths
-        members, low = members[open_], low[open_] - reach[open_] * (vectors.shape[1] + 4) * 2.0 ** -23
+        """Score vectors against the ``members`` whose lists they could enter.
+
+        No score exceeds the product of both lengths, nor the score of the vectors' centre by more than
+        the member's length times the distance of the farthest vector from it.
+        """
+        centre = vectors.mean(axis=0)
+        radius = np.linalg.norm(vectors - centre, axis=1).max()
+        everyone = len(members) == len(self.ids)
+        lengths, single = (self.lengths, self.single) if everyone else (self.lengths[members], self.single[members])
+        reach = lengths * np.linalg.norm(vectors, axis=1).max() * (1 + 1e-12)
+        error = (lengths * np.linalg.norm(centre) + reach) * (vectors.shape[1] + 4) * 2.0 ** -23
+        low = self.low(slice(None) if everyone else members)
+        open_ = np.flatnonzero(~(reach < low) & ~(single @ centre.astype(np.float32) + lengths * radius + error < low))
+        members, low = members[open_], low[open_] - error[open_]
         single = np.ascontiguousarray(vectors.T, dtype=np.float32)
         low = np.nextafter(low.astype(np.float32), np.float32(-np.inf))[:, None]
-        for at in range(0, len(members), TILE[0]):
-            rows = members[at:at + TILE[0]]
-            near = np.flatnonzero(~(self.single[rows] @ single <= low[at:at + TILE[0]]))
+        step = max(1, TILE_SCORES // len(ids))
+        for at in range(0, len(members), step):
+            rows = members[at:at + step]
+            near = np.flatnonzero(~(self.single[rows] @ single <= low[at:at + step]))
             if len(near):
                 row, column = np.divmod(near, len(ids))
                 self._enter(rows, row, ids[column], np.einsum("ij,ij->i", self.vectors[rows[row]], vectors[column]))

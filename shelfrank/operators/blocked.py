@@ -29,8 +29,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.ranking import SCORE_DECIMALS, score_key, top_k_per_group
-from ..functions.vectors import norm
-from .bestlists import BestLists, VectorLists, list_width
+from ..functions.vectors import as_doubles, norm
+from .bestlists import BestLists, VectorLists, list_width, vector_rows
 
 # Rows per dense block: a 2048 x 2048 score block is 32 MB of doubles.
 DENSE_BLOCK_ROWS = 2048
@@ -38,6 +38,8 @@ DENSE_BLOCK_ROWS = 2048
 LIST_CELLS = 24_000_000
 # Left vectors below which another task of the vector search isn't worth its start.
 MIN_BLOCK_ROWS = 256
+# Right vectors of one cell, and cells at most: near vectors that a search can skip together.
+CELL_ROWS, MOST_CELLS = 512, 4096
 # Entities of a block that travels whole; tasks score it in smaller parts.
 SENT_BLOCK_ROWS = 1 << 17
 # Key-sharing row combinations a sparse task may build in memory.
@@ -67,8 +69,8 @@ def dense_top_k(left: DataFrame, right: DataFrame, left_id: str, right_id: str,
     right id ascending; ``rank`` runs 1..k.
     """
     lhs = left.select(F.array(F.lit(0)).alias("g"), F.col(left_id).alias("id"), F.col(vec_col).alias("v"))
-    rhs = right.select(F.lit(0).alias("g"), F.col(right_id).alias("id"), F.col(vec_col).alias("v"))
-    return grouped_dense_top_k(lhs, rhs, k, threshold, cosine, exclude_self,
+    rhs = right.select(F.lit(0).alias("g"), F.col(right_id).alias("id"), as_doubles(vec_col).alias("v"))
+    return grouped_dense_top_k(lhs, _in_cells(rhs) if cosine else rhs, k, threshold, cosine, exclude_self,
                                out_left or left_id, out_right or right_id, score_col)
 
 
@@ -85,6 +87,34 @@ def longest_first_top_k(left: DataFrame, right: DataFrame, left_id: str, right_i
                                block_rows=block_rows)
 
 
+def _in_cells(rhs: DataFrame) -> DataFrame:
+    """Number right rows (g, id, v) so that vectors of like direction share a ``cell``, which a search can skip as a whole.
+
+    Cells surround vectors drawn by the hash of their ids, at most ``MOST_CELLS``.  A 64th of all rows comes
+    first (cell 0), then a 16th, a quarter and the rest, each by cells: lists are good early, so most cells can't enter them.
+    """
+    cells = min(MOST_CELLS, rhs.count() // CELL_ROWS)
+    if cells < 2:
+        return rhs.withColumn("cell", F.lit(0))
+    drawn = rhs.select("v", F.xxhash64("id").alias("h"), "id").orderBy("h", "id").limit(cells).collect()
+
+    centres = np.array([r["v"] for r in drawn], np.float64)
+    centres = (centres / np.linalg.norm(centres, axis=1, keepdims=True)).astype(np.float32)
+
+    def number(batches):
+        for batch in batches:
+            vectors = vector_rows(batch.column("v")).astype(np.float32) if len(batch) else centres[:0]
+            near = [np.argmax(vectors[at:at + 256] @ centres.T, axis=1) for at in range(0, len(vectors), 256)]
+            wave = batch.column("wave").to_numpy()
+            cell = np.where(wave > 0, wave * cells + np.concatenate([np.zeros(0, np.int64), *near]), 0)
+            yield pa.record_batch({"g": batch.column("g"), "id": batch.column("id"), "v": batch.column("v"),
+                                   "cell": cell.astype(np.int32)})
+
+    draw = F.pmod(F.xxhash64("id", F.lit("wave")), F.lit(64))
+    wave = F.when(draw == 0, 0).when(draw < 4, 1).when(draw < 16, 2).otherwise(3)
+    return rhs.select("g", "id", "v", wave.alias("wave")).mapInArrow(number, "g int, id long, v array<double>, cell int")
+
+
 def grouped_dense_top_k(lhs: DataFrame, rhs: DataFrame, k: int, threshold: float = -math.inf,
                         cosine: bool = False, exclude_self: bool = False, out_left: str = "a",
                         out_right: str = "b", score_col: str = "score",
@@ -92,7 +122,7 @@ def grouped_dense_top_k(lhs: DataFrame, rhs: DataFrame, k: int, threshold: float
     """``dense_top_k`` restricted to right rows (g, id, v) whose group is in the array ``g`` of the left row (g, id, v).
 
     Each task holds one block of left vectors with their best ``k`` so far, and the right
-    vectors stream past it, the longest of a group first.  So a left vector travels once, a right one once
+    vectors stream past it by ``cell``, if they have one, and the longest first.  So a left vector travels once, a right one once
     per block, and only final lists leave a task.
     """
     n, cores = lhs.count(), _parallelism(lhs)
@@ -103,12 +133,13 @@ def grouped_dense_top_k(lhs: DataFrame, rhs: DataFrame, k: int, threshold: float
     vectors = F.col("v").cast("array<double>").alias("v")
     size = F.lit(1.0) if cosine else norm(F.col("v").cast("array<double>"))
     own = lhs.select(_block("id", blocks).alias("block"), F.lit(None).cast("int").alias("g"), "id", vectors,
-                     F.col("g").cast("array<int>").alias("groups"), F.lit(0.0).alias("len"))
+                     F.col("g").cast("array<int>").alias("groups"), F.lit(0.0).alias("len"), F.lit(0).alias("cell"))
     others = rhs.select(F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), F.col("g").cast("int"), "id",
-                        vectors, F.lit(None).cast("array<int>").alias("groups"), size.alias("len"))
+                        vectors, F.lit(None).cast("array<int>").alias("groups"), size.alias("len"),
+                        F.col("cell") if "cell" in rhs.columns else F.lit(0).alias("cell"))
     dealt = (own.unionByName(others).repartitionById(blocks, "block")
-                .sortWithinPartitions(F.col("g").asc_nulls_first(), F.col("len").desc(), F.col("id").asc())
-                .select("g", "id", "v", "groups"))
+                .sortWithinPartitions(F.col("g").asc_nulls_first(), F.col("cell").asc(), F.col("len").desc(), F.col("id").asc())
+                .select("g", "id", "v", "groups", "cell"))
 
     def search(batches):
         held, lists = [], None

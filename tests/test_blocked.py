@@ -134,3 +134,20 @@ def test_top_k_copies_rows_few_times(spark, monkeypatch):
     rows = spark.createDataFrame(_hot_rows(), "product_id long, user_id long, w double")
     blocked.sparse_top_k(rows, "product_id", "user_id", "w", 5, entity_block_rows=1)
     assert sent[0] <= rows.count() * 2 * (spark.sparkContext.defaultParallelism ** 0.5 + 1)
+
+
+def test_cosine_search_skips_cells_of_other_directions(spark, monkeypatch):
+    monkeypatch.setattr(blocked, "CELL_ROWS", 40)
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(1200, 4)) * rng.uniform(0.1, 9, (1200, 1))
+    vectors[600:640] = vectors[:40]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id long, features array<double>")
+    dealt = blocked._in_cells(table.selectExpr("0 as g", "id", "features as v")).toPandas()
+    assert len(dealt) == 1200 and dealt["cell"].nunique() > 30
+    got = blocked.dense_top_k(table, table, "id", "id", 7, 0.4, cosine=True, exclude_self=True, out_right="other")
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    scores = np.round(unit @ unit.T, 9)
+    np.fill_diagonal(scores, -1)
+    order = np.argsort(-scores, axis=1, kind="stable")[:, :7]
+    want = {(i, r + 1, int(j)) for i in range(1200) for r, j in enumerate(order[i]) if scores[i, j] > 0.4}
+    assert {(r.id, r.rank, r.other) for r in got.collect()} == want

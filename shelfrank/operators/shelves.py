@@ -48,7 +48,8 @@ def neighbor_shelf(neighbors: DataFrame, products: DataFrame, k: int = SHELF_LEN
     """Per product its best ``k`` neighbors with the neighbor's name and image."""
     top = neighbors.filter(F.col("rank") <= k)
     details = products.select(F.col("product_id").alias("neighbor_id"), "name", "image_url")
-    return top.join(details, "neighbor_id").select(
+    # merge joins here and below: a broadcast of the catalogue, even of its ids alone, grows with it and fills the driver
+    return top.join(details.hint("merge"), "neighbor_id").select(
         "product_id", "rank", "neighbor_id", score_col, "name", "image_url")
 
 
@@ -56,7 +57,7 @@ def user_shelf(recs: DataFrame, products: DataFrame, k: int = SHELF_LENGTH,
                score_col: str = "score") -> DataFrame:
     """Per user their best ``k`` recommendations with product name and image."""
     top = recs.filter(F.col("rank") <= k)
-    return top.join(_details(products, "name", "image_url"), "product_id").select(
+    return top.join(_details(products, "name", "image_url").hint("merge"), "product_id").select(
         "user_id", "rank", "product_id", score_col, "name", "image_url")
 
 

@@ -41,3 +41,15 @@ def test_displayed_mean_rounds_half_up(spark):
 ])
 def test_against_sql(spark, sf01, compare, duckdb_sql, query, sql):
     compare(query(spark, sf01), duckdb_sql(sf01, sql))
+
+
+def test_shelves_do_not_broadcast_the_catalogue(spark):
+    """Made-up catalogue, small enough that Spark would broadcast it."""
+    products = spark.createDataFrame([(i, f"p{i}", f"img/{i}") for i in range(30)],
+                                     "product_id long, name string, image_url string")
+    lists = spark.createDataFrame([(1, 1, 2, 0.5)], "product_id long, rank int, neighbor_id long, similarity double")
+    recs = spark.createDataFrame([(1, 1, 2, 0.5)], "user_id long, rank int, product_id long, score double")
+    for shelf in (shelves.neighbor_shelf(lists, products), shelves.user_shelf(recs, products)):
+        plan = shelf._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+        assert shelf.count() == 1

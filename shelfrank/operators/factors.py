@@ -123,6 +123,8 @@ def prediction_rmse(observed: DataFrame, predictions: DataFrame) -> DataFrame:
 # clusters nearest to it, enough clusters to hold PROBE_BUDGET x k products.
 CLUSTER_SIZE = 128
 PROBE_BUDGET = 8
+# Similarities of products and centres that a task holds at once.
+PROBE_CELLS = 1 << 21
 
 
 def approx_similar_products(product_factors: DataFrame, threshold: float = SIMILARITY_THRESHOLD,
@@ -159,14 +161,17 @@ def approx_similar_products(product_factors: DataFrame, threshold: float = SIMIL
     centres = np.array([c / np.linalg.norm(c) for c in model.clusterCenters()])
     size_vec = np.array([sizes.get(c, 0) for c in range(len(centres))])
     budget = probe_budget * k
+    step = max(1, PROBE_CELLS // len(centres))
 
     def probes(batches):
         for pdf in batches:
-            vecs = np.vstack(pdf["v"].to_numpy())
-            order = np.argsort(-(vecs @ centres.T), axis=1)
-            cum = np.cumsum(size_vec[order], axis=1)
-            depth = np.minimum((cum < budget).sum(axis=1) + 1, len(centres))
-            yield pdf.assign(g=[o[:d].astype(np.int32) for o, d in zip(order, depth)])
+            vecs, groups = np.vstack(pdf["v"].to_numpy()), []
+            for at in range(0, len(vecs), step):
+                order = np.argsort(-(vecs[at:at + step] @ centres.T), axis=1)
+                cum = np.cumsum(size_vec[order], axis=1)
+                depth = np.minimum((cum < budget).sum(axis=1) + 1, len(centres))
+                groups += [o[:d].astype(np.int32) for o, d in zip(order, depth)]
+            yield pdf.assign(g=groups)
 
     rhs = homes.select(F.col("home").alias("g"), F.col("product_id").alias("id"), F.col("features").alias("v"))
     lhs = rhs.drop("g").mapInPandas(probes, "id long, v array<double>, g array<int>")

@@ -151,3 +151,33 @@ def test_cosine_search_skips_cells_of_other_directions(spark, monkeypatch):
     order = np.argsort(-scores, axis=1, kind="stable")[:, :7]
     want = {(i, r + 1, int(j)) for i in range(1200) for r, j in enumerate(order[i]) if scores[i, j] > 0.4}
     assert {(r.id, r.rank, r.other) for r in got.collect()} == want
+
+
+def test_sparse_search_scores_only_entities_that_share_a_heavy_key(monkeypatch):
+    random = np.random.default_rng(5)
+    rows = pd.DataFrame({"e": np.repeat(np.arange(3000), 3), "k": 0, "w": 1.0})
+    rows["k"] = np.where(np.arange(len(rows)) % 3 == 0, 0, random.integers(1, 60, len(rows)))     # all share key 0
+    rows = rows.drop_duplicates(["e", "k"])
+    rows["w"] = np.where(rows["k"] == 0, 0.1, random.uniform(0.5, 1.0, len(rows)))
+    rows["w"] /= np.sqrt((rows["w"] ** 2).groupby(rows["e"]).transform("sum"))
+    scored, score = [], blocked._score_block
+
+    def count(left, right, gain):
+        found = score(left, right, gain)
+        scored.append(found[2].size)
+        return found
+
+    monkeypatch.setattr(blocked, "_score_block", count)
+    monkeypatch.setattr(blocked, "PART_CELLS", 1000)
+    side = blocked._by_weight(rows)
+    lists = blocked.BestLists(side[1], 5, 0.0, True)
+    blocked._meet_by_key(lists, side, side, 256, blocked.DENSE_KEY_GAIN)
+    assert sum(scored) < 3000 * 3000 / 2
+
+    vectors = np.zeros((3000, 60))
+    vectors[rows["e"], rows["k"]] = rows["w"]
+    scores = np.round(vectors @ vectors.T, 9)
+    np.fill_diagonal(scores, -1)
+    found = pd.concat([batch.to_pandas() for batch in lists.batches()])
+    expected = np.argsort(-scores, axis=1, kind="stable")[:, :5]
+    assert found["b"].to_numpy().reshape(3000, 5).tolist() == expected.tolist()

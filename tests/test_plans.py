@@ -61,3 +61,8 @@ def test_checks_catch_bad_plans(spark):
     slow = rows.withColumn("x", F.udf(lambda v: v + 1, "long")("id"))
     assert "BatchEvalPython" in {n.nodeName()
                                  for n in _walk(slow._jdf.queryExecution().executedPlan())}
+
+
+def test_real_time_lists_search_neighbors_once(spark, sf001):
+    plan = events.run_score_candidates(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" not in plan     # both joins read the stored edges
